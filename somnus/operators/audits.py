@@ -14,9 +14,9 @@ def raw_row_counts(raw: DataFrame) -> DataFrame:
     return raw.groupBy("series_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def series_profile(raw: DataFrame, prepared: DataFrame) -> DataFrame:
-    """Per recording: raw and distinct rows, step and time range, null signals, days."""
-    prof = prepared.groupBy("series_id").agg(
+def sample_profile(prepared: DataFrame) -> DataFrame:
+    """Per recording over distinct samples: count, step and time range, null signals."""
+    return prepared.groupBy("series_id").agg(
         F.count(F.lit(1)).alias("samples"),
         F.min("step").alias("first_step"),
         F.max("step").alias("last_step"),
@@ -25,7 +25,11 @@ def series_profile(raw: DataFrame, prepared: DataFrame) -> DataFrame:
         F.count(F.when(F.col("anglez").isNull(), 1)).alias("null_anglez"),
         F.count(F.when(F.col("enmo").isNull(), 1)).alias("null_enmo"),
     )
-    return raw_row_counts(raw).join(prof, "series_id").select(
+
+
+def combine_profile(row_counts: DataFrame, samples: DataFrame) -> DataFrame:
+    """Join raw row counts with the sample profile; ``days`` is samples / 17,280."""
+    return row_counts.join(samples, "series_id").select(
         "series_id",
         "rows",
         "samples",
@@ -39,6 +43,11 @@ def series_profile(raw: DataFrame, prepared: DataFrame) -> DataFrame:
     )
 
 
+def series_profile(raw: DataFrame, prepared: DataFrame) -> DataFrame:
+    """Per recording: raw and distinct rows, step and time range, null signals, days."""
+    return combine_profile(raw_row_counts(raw), sample_profile(prepared))
+
+
 def _with_previous(positioned: DataFrame, cols: list[str]) -> DataFrame:
     """Owned rows with ``prev_<c>`` of the previous row of the recording (one-row halo)."""
     framed = chunk_with_halo(positioned, "pos", halo=1)

@@ -145,9 +145,9 @@ def periods(trans: DataFrame, min_steps: int = MIN_PERIOD_STEPS, unit: float = 1
     )
 
 
-def period_events(scored_periods: DataFrame) -> DataFrame:
-    """Two events per period, onset then wakeup, sharing the score, with dense row ids."""
-    events = scored_periods.select(
+def event_rows(scored_periods: DataFrame) -> DataFrame:
+    """Two events per period, onset then wakeup, sharing the period's score."""
+    return scored_periods.select(
         "series_id",
         F.explode(
             F.array(
@@ -157,9 +157,18 @@ def period_events(scored_periods: DataFrame) -> DataFrame:
         ).alias("_e"),
         "score",
     ).select("series_id", "_e.step", "_e.event", "score")
+
+
+def number_events(events: DataFrame) -> DataFrame:
+    """Dense 0-based ``row_id`` in (series_id, step) order, the submission format."""
     return dense_row_ids(events).select("row_id", "series_id", "step", "event", "score")
 
 
+def period_events(scored_periods: DataFrame) -> DataFrame:
+    """Two events per period, onset then wakeup, sharing the score, with dense row ids."""
+    return number_events(event_rows(scored_periods))
+
+
 def sleep_summary(series_ids: DataFrame, scored_periods: DataFrame) -> DataFrame:
     """Per series: periods, steps asleep, hours asleep and mean period score."""
     agg = scored_periods.groupBy("series_id").agg(
