@@ -347,10 +347,11 @@ def holdout_event_ap(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = ev.match_detections(det.join(truth.select("series_id").distinct(), "series_id", "left_semi"), truth)
     subs = spark.createDataFrame([(0,)], "submission_id int")
     ap = ev.mean_ap(ev.average_precision(flags, truth, subs))
-    counts = held_ids.agg(F.count(F.lit(1)).alias("series")).crossJoin(
-        events.agg(F.count(F.lit(1)).alias("events"))
+    return ap.select(
+        F.lit(held_ids.count()).cast("long").alias("series"),
+        F.lit(events.count()).cast("long").alias("events"),
+        F.coalesce(F.col("ap"), F.lit(0.0)).alias("ap"),
     )
-    return counts.crossJoin(ap.select("ap"))
 
 
 def tune_boosted_trees(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:

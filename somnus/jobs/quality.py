@@ -63,7 +63,7 @@ def submission_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     ap = ev.mean_ap(_ap_table(spark, data_dir))
     checked = stage(spark, "candidates_checked", _fp(data_dir, "candidate_events", "train_series"), lambda: _checked(spark, data_dir))
     counts = checked.groupBy("submission_id").agg(
-        F.count(F.when("ok", 1)).alias("valid_rows"), F.count(F.when(~F.col("ok"), 1)).alias("rejected_rows")
+        F.count(F.when(F.col("ok"), 1)).alias("valid_rows"), F.count(F.when(~F.col("ok"), 1)).alias("rejected_rows")
     )
     board = ap.join(counts, "submission_id", "full")
     rank = F.dense_rank().over(Window.orderBy(F.col("ap").desc_nulls_last(), "submission_id"))

@@ -3,8 +3,8 @@
 Training divides by the deviation of each recording, inference by the
 deviation of the whole table. Deviations are one aggregation with map-side
 partial aggregates: per recording a table with one row per recording, for the
-whole table a single row broadcast to every task. A value whose deviation is
-0 or null is only cast to float.
+whole table a single row, read once and applied as constants. A value whose
+deviation is 0 or null is only cast to float.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _scaled(c: str, s: str) -> F.Column:
-    sd = F.col(s)
+def _scaled(c: str, s: str | F.Column) -> F.Column:
+    sd = F.col(s) if isinstance(s, str) else s
     return (
         F.when(sd.isNotNull() & (sd != 0), F.col(c) / sd).otherwise(F.col(c)).cast("float").alias(c)
     )
@@ -35,11 +35,17 @@ def scale_per_series(df: DataFrame, features: list[str], key: str = "series_id")
 
 
 def scale_global(df: DataFrame, features: list[str], deviations: DataFrame | None = None) -> DataFrame:
-    """Divide each feature by its deviation over the whole table (or ``deviations``)."""
+    """Divide each feature by its deviation over the whole table (or ``deviations``).
+
+    The deviations are one global aggregate, exactly one row, so the scaling
+    reads it once and divides by constants inside the same codegen stage.
+    """
     sd = deviations if deviations is not None else feature_deviations(df, features)
-    joined = df.crossJoin(F.broadcast(sd))
+    row = sd.select(*[f"_sd_{f}" for f in features]).first()
     others = [c for c in df.columns if c not in features]
-    return joined.select(*others, *[_scaled(f, f"_sd_{f}") for f in features]).select(*df.columns)
+    values = {f: (row[f"_sd_{f}"] if row is not None else None) for f in features}
+    scaled = [_scaled(f, F.lit(values[f]).cast("double")) for f in features]
+    return df.select(*others, *scaled).select(*df.columns)
 
 
 def deviation_table(deviations: DataFrame, features: list[str]) -> DataFrame:
