@@ -5,10 +5,19 @@ For a width of ``w`` rows, row ``i``'s frame is rows ``i - w/2`` to
 positions count rows, not steps. Aggregates skip nulls and an empty frame
 gives null. Means are exact: integer frame sums divided with truncation.
 
-Spark evaluates a sliding frame by re-aggregating it for every row, which
-costs ``O(rows x width)``; at 5,760 rows that dominates everything. Wide
-frames are therefore rewritten with built-in window functions whose cost does
-not depend on the width:
+Recordings are cut into chunks with halo rows (``plans.chunk_with_halo``),
+so a long recording is spread over many tasks and every frame of a chunk's
+own rows lies inside the chunk. Spark shuffles the chunks once on
+(recording, chunk).
+
+``rolling_features`` (the feature banks) computes each chunk in one Arrow
+batch (``applyInPandas``): means from integer running sums, maxima from
+block prefix / suffix maxima, both linear in the chunk whatever the width.
+
+``rolling_frame`` is the same computation with built-in window functions,
+used where a caller adds its own windows on the chunked frame (decoding).
+A sliding frame in Spark re-aggregates per row, ``O(rows x width)``, so it
+is rewritten with functions whose cost does not depend on the width:
 
 - mean: running sum and count ``S``; the frame sum is ``S(i + r) - S(i - l - 1)``
   read with ``lead`` / ``lag``.
@@ -18,18 +27,21 @@ not depend on the width:
   not above ``w``. Rows whose frame is cut by the recording's start use the
   running max.
 
-All window functions share one partitioning (recording, chunk) and one order
-(position), so the whole feature bank is one shuffle and one sort; recordings
-are cut into chunks with halo rows (``plans.chunk_with_halo``) so that a long
-recording is spread over many tasks.
+Each offset there is one interpreted window function per row, which is why
+the feature banks, with hundreds of offsets, use the Arrow path; both give
+identical results.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 from somnus.plans.ordered import CHUNK_ROWS, chunk_with_halo
 from somnus.schemas import STEPS_PER_MINUTE, WINDOW_MINUTES
@@ -37,6 +49,11 @@ from somnus.schemas import STEPS_PER_MINUTE, WINDOW_MINUTES
 # Each sparse-table step combines at most this many lower-level values.
 LADDER_FANOUT = 32
 
+# Rows per (recording, chunk) group of the feature bank: with 2 x 2,882 halo
+# rows a group is at most about 71,000 rows (tens of MB in one Arrow batch),
+# and halo copies add under 9% to the rows shuffled.
+FEATURE_CHUNK_ROWS = 1 << 16
+
 _UNB = Window.unboundedPreceding
 _UNF = Window.unboundedFollowing
 
@@ -231,16 +248,94 @@ def _int_div(num: Column, den: Column) -> Column:
     return ((n - F.pmod(n, d)) / d).cast("long")
 
 
+def _sliding_max(a: np.ndarray, left: int, right: int) -> np.ndarray:
+    """Max of ``a[i - left .. i + right]`` cut at the ends; ``-inf`` marks missing.
+
+    Blocks of the frame width: a frame spans at most two blocks, so its max is
+    the suffix max of the first block at the frame start and the prefix max of
+    the second at the frame end (linear time for any width).
+    """
+    w = left + right + 1
+    n = len(a)
+    padded = np.concatenate([np.full(left, -np.inf), a, np.full(right, -np.inf)])
+    nb = -(-len(padded) // w)
+    blocks = np.full(nb * w, -np.inf)
+    blocks[: len(padded)] = padded
+    blocks = blocks.reshape(nb, w)
+    prefix = np.maximum.accumulate(blocks, axis=1).ravel()
+    suffix = np.maximum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    i = np.arange(n)
+    return np.maximum(suffix[i], prefix[i + w - 1])
+
+
+def _chunk_features(requests: list[Rolling], carry: list[str], varied: list[str], pos: str, keep: list[str]):
+    """Pandas function computing the requested features for one (recording, chunk) group."""
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(pos, kind="stable").reset_index(drop=True)
+        n = len(group)
+        idx = np.arange(n)
+        signals: dict[str, pd.Series] = {}
+        for x in varied:
+            v = group[x].astype("Int64")
+            signals[f"{x}_1v"] = (v - v.shift(1)).abs()
+        out = {c: group[c] for c in carry}
+        for c in keep:
+            out[c] = signals[c].astype("Int32")
+        for r in requests:
+            src = signals[r.source] if r.source in signals else group[r.source].astype("Int64")
+            valid = src.notna().to_numpy()
+            if r.stat == "mean":
+                vals = src.fillna(0).to_numpy(dtype=np.int64)
+                cs = np.concatenate([[0], np.cumsum(vals)])
+                cc = np.concatenate([[0], np.cumsum(valid.astype(np.int64))])
+                lo = np.clip(idx - r.left, 0, n)
+                hi = np.clip(idx + r.right + 1, 0, n)
+                total, count = cs[hi] - cs[lo], cc[hi] - cc[lo]
+                res = np.abs(total) * r.factor // np.maximum(count, 1)
+                has = count > 0
+            else:
+                vals = np.where(valid, src.fillna(0).to_numpy(dtype=np.float64), -np.inf)
+                m = _sliding_max(vals, r.left, r.right)
+                has = np.isfinite(m)
+                res = np.where(has, m, 0).astype(np.int64) * r.factor
+            out[r.name] = pd.array(np.where(has, res, 0), dtype="Int64" if r.dtype == "bigint" else "Int32")
+            out[r.name][~has] = pd.NA
+        own = group["_own"].to_numpy()
+        return pd.DataFrame(out)[own].reset_index(drop=True)
+
+    return run
+
+
 def rolling_features(
     prepared: DataFrame,
     requests: list[Rolling],
     carry: list[str],
     key: str = "series_id",
     pos: str = "pos",
-    chunk_rows: int = CHUNK_ROWS,
+    chunk_rows: int = FEATURE_CHUNK_ROWS,
     keep_variations: bool = False,
 ) -> DataFrame:
-    """One row per input row: ``carry`` columns and the requested features."""
-    framed = rolling_frame(prepared, requests, carry, key, pos, chunk_rows)
-    varied = [c for c in framed.columns if c.endswith("_1v")] if keep_variations else []
-    return framed.where("_own").select(*carry, *varied, *[r.name for r in requests])
+    """One row per input row: ``carry`` columns and the requested features.
+
+    Spark cuts every recording into (recording, chunk) groups with halo rows
+    (``plans.chunk_with_halo``) and shuffles them once; each group, at most
+    ``chunk_rows`` plus two halos, is computed in one Arrow batch with running
+    sums for means and block prefix / suffix maxima for maxima. The results
+    equal ``rolling_frame`` exactly; this path avoids one interpreted window
+    function per offset, which dominates the cost of the window plan.
+    """
+    lmax = max([r.left for r in requests] + [0])
+    rmax = max([r.right for r in requests] + [0])
+    halo = max(lmax + 2, rmax + 1)
+    varied = sorted({r.source[:-3] for r in requests if r.source.endswith("_1v")})
+    base = sorted({r.source for r in requests if not r.source.endswith("_1v")} | set(varied))
+    cols = list(dict.fromkeys([key, pos] + carry + base))
+    keep = [f"{x}_1v" for x in varied] if keep_variations else []
+    schema = prepared.select(*carry).schema
+    for c in keep:
+        schema = schema.add(c, IntegerType())
+    for r in requests:
+        schema = schema.add(r.name, LongType() if r.dtype == "bigint" else IntegerType())
+    chunked = chunk_with_halo(prepared.select(*cols), pos, chunk_rows, halo)
+    return chunked.groupBy(key, "_chunk").applyInPandas(_chunk_features(requests, carry, varied, pos, keep), schema)
