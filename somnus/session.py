@@ -42,6 +42,31 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/") + "/somnus"
 
 
+def _file_stats(path: str) -> list[str]:
+    """``name:size:mtime`` of every file under ``path``, through Hadoop's file system.
+
+    Hadoop's ``FileSystem`` reaches every store Spark reads (local, HDFS,
+    object stores); without an active session the local file system is used.
+    """
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            return []
+        found = []
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            found.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime() // 1000}")
+        return sorted(found)
+    if not os.path.exists(path):
+        return []
+    entries = [path] if os.path.isfile(path) else [os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs]
+    return sorted(f"{e}:{os.stat(e).st_size}:{int(os.stat(e).st_mtime)}" for e in entries)
+
+
 def input_fingerprint(*paths: str) -> str:
     """Short stable id of input files (path, size, modification time).
 
@@ -50,16 +75,9 @@ def input_fingerprint(*paths: str) -> str:
     """
     h = hashlib.sha1()
     for p in paths:
-        h.update(os.path.abspath(p).encode())
-        try:
-            entries = [p] if os.path.isfile(p) else sorted(
-                os.path.join(d, f) for d, _, fs in os.walk(p) for f in fs
-            )
-            for e in entries:
-                st = os.stat(e)
-                h.update(f"{e}:{st.st_size}:{int(st.st_mtime)}".encode())
-        except OSError:
-            pass
+        h.update(p.rstrip("/").encode())
+        for entry in _file_stats(p):
+            h.update(entry.encode())
     return h.hexdigest()[:16]
 
 
