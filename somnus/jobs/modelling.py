@@ -281,15 +281,30 @@ def boosted_sleep_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 # Validation of models ------------------------------------------------------------
 
 
+def _unscored(rows: DataFrame) -> DataFrame:
+    """Rows with no model to score them: null probability and prediction."""
+    return rows.withColumn("probability", F.lit(None).cast("double")).withColumn(
+        "prediction", F.lit(None).cast("tinyint")
+    )
+
+
 def cross_validated_forest(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Forest accuracy per fold, folds by series so no series is on both sides."""
+    """Forest accuracy per fold, folds by series so no series is on both sides.
+
+    A fold whose complement has no rows (every recording hashed into it)
+    has no model; its rows are still counted and its accuracy is null.
+    """
     src.start(spark)
     data = mdl.with_folds(forest_training_stage(spark, data_dir), folds)
     parts = []
     for k in range(folds):
         held = data.where(F.col("fold") == k)
-        model = mdl.fit(mdl.forest(), data.where(F.col("fold") != k), FOREST_INPUTS)
-        parts.append(mdl.predict(model, held, FOREST_INPUTS).select("fold", "series_id", "asleep", "prediction"))
+        train = data.where(F.col("fold") != k)
+        if train.isEmpty():
+            scored_fold = _unscored(held)
+        else:
+            scored_fold = mdl.predict(mdl.fit(mdl.forest(), train, FOREST_INPUTS), held, FOREST_INPUTS)
+        parts.append(scored_fold.select("fold", "series_id", "asleep", "prediction"))
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
@@ -305,11 +320,15 @@ def cross_validated_forest(spark: SparkSession, data_dir: str, folds: int = 5) -
 
 
 def _holdout_model(spark: SparkSession, data_dir: str):
+    """Training rows with folds and the forest fitted on folds 1-4 (None without rows)."""
     data = mdl.with_folds(forest_training_stage(spark, data_dir))
     path = stage_path(spark, "holdout_forest_model", _train_fp(data_dir))
     if table_exists(spark, path + "/metadata"):
         return data, mdl.load_forest(path)
-    model = mdl.fit(mdl.forest(), data.where("fold != 0"), FOREST_INPUTS)
+    train = data.where("fold != 0")
+    if train.isEmpty():
+        return data, None
+    model = mdl.fit(mdl.forest(), train, FOREST_INPUTS)
     mdl.save(model, path)
     return data, model
 
@@ -319,7 +338,7 @@ def forest_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     src.start(spark)
     data, model = _holdout_model(spark, data_dir)
     held = data.where("fold = 0")
-    scored = mdl.predict(model, held, FOREST_INPUTS)
+    scored = mdl.predict(model, held, FOREST_INPUTS) if model is not None else _unscored(held)
     agg = scored.agg(
         F.count(F.lit(1)).alias("holdout_rows"),
         F.avg(F.col("asleep").cast("double")).alias("_asleep_share"),
@@ -339,7 +358,8 @@ def holdout_event_ap(spark: SparkSession, data_dir: str) -> DataFrame:
     held_ids = mdl.with_folds(src.usable_ids(spark, data_dir)).where("fold = 0").select("series_id")
     rows = train_features_stage(spark, data_dir).join(held_ids, "series_id", "left_semi")
     scaled = scale_global(rows.select(*FEATURE_ID_COLUMNS, "pos", *FULL_FEATURES), FULL_FEATURES)
-    events = detect_events(mdl.predict(model, scaled, FOREST_INPUTS)).checkpoint()
+    scored = mdl.predict(model, scaled, FOREST_INPUTS) if model is not None else _unscored(scaled)
+    events = detect_events(scored).checkpoint()
     truth = src.truth(spark, data_dir).join(held_ids, "series_id", "left_semi")
     det = events.select(
         "row_id", F.lit(0).alias("submission_id"), "series_id", "step", "event", "score"
