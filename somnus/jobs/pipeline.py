@@ -346,5 +346,6 @@ def inspection_extract(spark: SparkSession, data_dir: str, series_ids: list[str]
     feats = compact_features_stage(spark, data_dir).join(chosen, "series_id", "left_semi")
     extract = inspection_rows(feats, src.annotations(spark, data_dir), COMPACT_FEATURES)
     target = stage_path(spark, "inspection_extract", _fp(data_dir, "train_series", "train_events"))
-    write_table(extract.repartition("series_id"), target, ["series_id"])
+    # partitionBy gives one folder per recording; no shuffle puts a recording in one task.
+    write_table(extract, target, ["series_id"])
     return extract.orderBy("series_id", "timestamp", "step")

@@ -306,6 +306,47 @@ HASH_SAMPLE_ROWS = _with(_TRAIN, _ANNOTATIONS, _VALIDATION, _USABLE) + """
 SELECT * FROM prepared WHERE series_id IN (SELECT series_id FROM usable)
 ORDER BY md5('42:' || series_id || ':' || step::VARCHAR) LIMIT 1000000"""
 
+_COMPACT_ORDER = [
+    *[f"enmo_{m}m_{s}" for m in (5, 30, 120, 480) for s in ("mean", "max")],
+    "enmo_1v_5m_mean", "enmo_1v_5m_max", "anglez_1v_5m_mean", "anglez_1v_5m_max",
+]
+_LABEL_INTERVALS = "iv AS (" + _with(_ANNOTATIONS, _VALIDATION, _CLEAN, _INTERVALS) + "SELECT * FROM intervals)"
+_ASLEEP = (
+    "EXISTS (SELECT 1 FROM iv WHERE iv.series_id = r.series_id AND r.step BETWEEN iv.onset AND iv.wakeup) AS asleep"
+)
+
+
+def _scaled_per_series(rows_sql: str, features: list[str]) -> str:
+    """Rows of ``rows_sql`` with each feature divided by its per-series deviation, plus labels."""
+    sds = ", ".join(f"stddev_samp({f}) AS sd_{f}" for f in features)
+    scaled = ", ".join(
+        f"CASE WHEN sd_{f} IS NOT NULL AND sd_{f} <> 0 THEN {f} / sd_{f} ELSE {f} END::FLOAT AS {f}"
+        for f in features
+    )
+    return (
+        "WITH r AS (" + rows_sql + "), s AS (SELECT series_id, " + sds + " FROM r GROUP BY series_id), "
+        + _LABEL_INTERVALS
+        + " SELECT series_id, step, timestamp, hour, " + scaled + ", " + _ASLEEP
+        + " FROM r JOIN s USING (series_id)"
+    )
+
+
+FOREST_TRAINING_SET = _scaled_per_series(STRIDED_TRAINING_ROWS, _FULL_ORDER)
+SAMPLED_TRAINING_SET = _scaled_per_series(
+    "SELECT c.series_id, c.step, c.timestamp, c.hour, " + ", ".join(f"c.{f}" for f in _COMPACT_ORDER)
+    + " FROM (" + COMPACT_FEATURE_BANK + ") c JOIN (" + HASH_SAMPLE_ROWS + ") h USING (series_id, step)",
+    _COMPACT_ORDER,
+)
+INSPECTION_EXTRACT = (
+    "WITH c AS (" + COMPACT_FEATURE_BANK + "), a AS (" + _with(_ANNOTATIONS)
+    + "SELECT series_id, step, event FROM annotations WHERE step IS NOT NULL), u AS ("
+    + _with(_ANNOTATIONS, _VALIDATION, _USABLE) + "SELECT series_id FROM usable) "
+    + "SELECT series_id, step, timestamp, event, " + ", ".join(_COMPACT_ORDER) + " FROM ("
+    + "SELECT c.*, a.event, row_number() OVER (PARTITION BY c.series_id, a.event IS NULL ORDER BY c.step) - 1 AS k "
+    + "FROM c LEFT JOIN a ON a.series_id = c.series_id AND a.step = c.step "
+    + "WHERE c.series_id IN (SELECT series_id FROM u)) WHERE event IS NOT NULL OR k % 10 = 0"
+)
+
 SERIES_PROFILE = _with(_TRAIN) + """
 SELECT series_id, r.rows, count(*) AS samples, min(step) AS first_step, max(step) AS last_step,
   arg_min(timestamp, step) AS first_time, arg_max(timestamp, step) AS last_time,
@@ -402,6 +443,9 @@ _BY_QUERY = {
     "stride_training_rows": STRIDED_TRAINING_ROWS,
     "stride_sample_global": GLOBALLY_STRIDED_ROWS,
     "hash_sample_rows": HASH_SAMPLE_ROWS,
+    "forest_training_set": FOREST_TRAINING_SET,
+    "sampled_training_set": SAMPLED_TRAINING_SET,
+    "inspection_extract": INSPECTION_EXTRACT,
     "series_profile": SERIES_PROFILE,
     "step_regularity_audit": STEP_REGULARITY,
     "timestamp_offset_changes": OFFSET_CHANGES,
