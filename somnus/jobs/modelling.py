@@ -364,7 +364,9 @@ def holdout_event_ap(spark: SparkSession, data_dir: str) -> DataFrame:
     det = events.select(
         "row_id", F.lit(0).alias("submission_id"), "series_id", "step", "event", "score"
     )
-    flags = ev.match_detections(det.join(truth.select("series_id").distinct(), "series_id", "left_semi"), truth)
+    flags = ev.match_detections(
+        det.join(truth.select("series_id").distinct(), "series_id", "left_semi"), truth
+    ).checkpoint()
     subs = spark.createDataFrame([(0,)], "submission_id int")
     ap = ev.mean_ap(ev.average_precision(flags, truth, subs))
     return ap.select(

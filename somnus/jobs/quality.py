@@ -34,13 +34,16 @@ def _detections(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def _ap_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    fp = _fp(data_dir, "candidate_events", "train_series", "train_events")
+
     def build() -> DataFrame:
         det, truth = _detections(spark, data_dir)
-        flags = ev.match_detections(det, truth)
+        # The matching runs once; the precision-recall sweep reads its flags twice.
+        flags = stage(spark, "event_match_flags", fp, lambda: ev.match_detections(det, truth))
         subs = src.raw_candidates(spark, data_dir).select("submission_id").distinct()
         return ev.average_precision(flags, truth, subs)
 
-    return stage(spark, "event_ap", _fp(data_dir, "candidate_events", "train_series", "train_events"), build)
+    return stage(spark, "event_ap", fp, build)
 
 
 def event_ap_by_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
