@@ -59,8 +59,7 @@ def toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) ->
     """A model from the documents outside the held-out quarter; labels only confirm toxic ones and give the class prior."""
     labels = read(spark, data_dir, "labels").where(F.col("doc_id").isNotNull() & (fold("doc_id", 4) != 2)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.01
-    texts = documents.where(fold("doc_id", 4) != 2).select("doc_id", "text").join(labels, "doc_id", "left")
-    return toxicity.train(texts.select("text", (F.col("toxic") == 1).alias("toxic")), prior)
+    return toxicity.train(documents.where(fold("doc_id", 4) != 2), labels.where("toxic = 1"), prior)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

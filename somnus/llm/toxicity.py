@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from somnus.llm.tables import written
 
 BUCKETS = 1 << 20
-#: Training texts at most: confirmed toxic ones, and unlabelled ones.
+#: Training texts: confirmed toxic ones, and unlabelled ones.
 TOXIC_ROWS, UNLABELLED_ROWS = 4_000, 12_000
 FEATURES = 256
 
@@ -71,7 +71,7 @@ class ToxicityModel:
         return at[self.chosen[at] == found] if len(self.chosen) else at[:0]
 
 
-def fit_nnpu(x: np.ndarray, toxic: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 5e-4) -> tuple[np.ndarray, float]:
+def fit_nnpu(x: np.ndarray, toxic: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 2e-4) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative positive-unlabelled logistic risk (Adam, whole batches).
 
     The bias is then set so that the unlabelled texts' mean score is the prior.
@@ -101,16 +101,19 @@ def fit_nnpu(x: np.ndarray, toxic: np.ndarray, prior: float, steps: int = 400, r
     return parameters[:-1], bias
 
 
-def train(texts: DataFrame, prior: float, text: str = "text", toxic: str = "toxic") -> ToxicityModel:
-    """Fit on ``texts``, where ``toxic`` is true for confirmed toxic rows and anything else is unlabelled.
+def train(documents: DataFrame, confirmed: DataFrame, prior: float, key: str = "doc_id", text: str = "text") -> ToxicityModel:
+    """Fit on ``documents``, of which those whose ``key`` is in ``confirmed`` are toxic and a share ``prior`` is.
 
-    At most ``TOXIC_ROWS`` and ``UNLABELLED_ROWS`` rows are read, chosen by a
-    hash of the text. Without any confirmed toxic row every text scores ``prior``.
+    About ``TOXIC_ROWS`` confirmed texts and ``UNLABELLED_ROWS`` of all texts are
+    read, drawn by a hash of the key. The latter may be toxic, which the prior
+    accounts for. Without any confirmed text, every text scores ``prior``.
     """
-    confirmed = F.coalesce(F.col(toxic), F.lit(False))
-    rows = texts.select(F.col(text).alias("text"), confirmed.alias("toxic"))
-    sample = lambda wanted, n: rows.where(F.col("toxic") == wanted).orderBy(F.xxhash64("text")).limit(n)
-    drawn = written(sample(True, TOXIC_ROWS).union(sample(False, UNLABELLED_ROWS)).repartition(16), "toxicity")
+    drawn_at = F.pmod(F.xxhash64(key), F.lit(1 << 31)) / (1 << 31)
+    some = lambda rows, n: rows.where(drawn_at < n / max(1, rows.count()))
+    known = documents.where(F.col(key).isNotNull()).select(key, text)
+    toxic = known.join(F.broadcast(some(confirmed.select(key).distinct(), TOXIC_ROWS)), key)  # TOXIC_ROWS keys
+    mark = lambda rows, is_toxic: rows.select(F.col(text).alias("text"), F.lit(is_toxic).alias("toxic"))
+    drawn = written(mark(toxic, True).union(mark(some(known, UNLABELLED_ROWS), False)).repartition(16), "toxicity")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros((2, BUCKETS), np.int64)

@@ -143,11 +143,11 @@ def _invented(spark, size: int):
 
 def test_toxicity_is_learnt_from_half_of_the_toxic_texts(spark):
     rows = _invented(spark, 1200)
-    model = toxicity.train(rows.where("doc_id < 800").selectExpr("text", "toxic and doc_id % 2 = 0 as toxic"), 0.2)
+    model = toxicity.train(rows.where("doc_id < 800"), rows.where("doc_id < 800 and toxic and doc_id % 2 = 0"), 0.2)
     scored = rows.where("doc_id >= 800").select("toxic", toxicity.scorer(model)("text").alias("score")).collect()
     assert np.mean([(r["score"] >= 0.3) == r["toxic"] for r in scored]) > 0.95
     assert 0 <= model.score(None) < 0.3 and model.score("") == model.score(None)
-    nothing = toxicity.train(rows.where("false").select("text", "toxic"), 0.2)
+    nothing = toxicity.train(rows.where("false"), rows.where("false"), 0.2)
     assert nothing.score("any text") == pytest.approx(0.2)
 
 
