@@ -16,18 +16,14 @@ LOCAL_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ssZ"
 def parse_local_timestamp(text: Column | str) -> Column:
     """Instant of a local time string carrying its own UTC offset.
 
-    Text of the shape of ``LOCAL_TIMESTAMP_FORMAT`` (24 characters, ``T`` at
-    11, the offset sign at 20) goes through Spark's built-in ISO cast, which
-    reads numeric offsets and costs half of a pattern parse; any other text,
-    and text that does not parse, gives null instead of failing the job.
+    Text with a ``T`` after the date and an offset at its end (``-0500``,
+    ``-05:00`` or ``Z``) goes through Spark's built-in ISO cast, which costs
+    half of a pattern parse. Text without an offset, and text that does not
+    parse, gives null instead of failing the job.
     """
     c = F.col(text) if isinstance(text, str) else text
-    shaped = (
-        (F.length(c) == 24)
-        & (F.substring(c, 11, 1) == F.lit("T"))
-        & F.substring(c, 20, 1).isin("+", "-")
-    )
-    return F.when(shaped, c.try_cast("timestamp"))
+    offset = c.endswith("Z") | F.substring(c, -5, 1).isin("+", "-") | F.substring(c, -6, 1).isin("+", "-")
+    return F.when((F.substring(c, 11, 1) == "T") & offset, c.try_cast("timestamp"))
 
 
 def calendar_parts(ts: Column | str) -> dict[str, Column]:
@@ -63,7 +59,7 @@ def quantize_motion(enmo: Column | str) -> Column:
 def normalise_event(event: Column | str) -> Column:
     """Event label trimmed and lower-cased (' Onset' becomes 'onset')."""
     c = F.col(event) if isinstance(event, str) else event
-    return F.lower(F.trim(c))
+    return F.lower(F.btrim(c, F.lit(" \t\n\x0b\f\r")))
 
 
 def offset_text(text: Column | str) -> Column:

@@ -154,7 +154,7 @@ def sampled_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_model(spark: SparkSession, data_dir: str):
     """The fitted forest, saved once per input and loaded afterwards."""
     path = stage_path(spark, "forest_model", _train_fp(data_dir))
-    if table_exists(spark, path + "/metadata"):
+    if mdl.is_saved(spark, path):
         return mdl.load_forest(path)
     model = mdl.fit(mdl.forest(), forest_training_stage(spark, data_dir), FOREST_INPUTS)
     mdl.save(model, path)
@@ -163,7 +163,7 @@ def forest_model(spark: SparkSession, data_dir: str):
 
 def boosted_model(spark: SparkSession, data_dir: str):
     path = stage_path(spark, "boosted_model", _train_fp(data_dir))
-    if table_exists(spark, path + "/metadata"):
+    if mdl.is_saved(spark, path):
         return mdl.load_boosted(path)
     model = mdl.fit(mdl.boosted(), sampled_training_stage(spark, data_dir), BOOSTED_INPUTS)
     mdl.save(model, path)
@@ -289,7 +289,7 @@ def _unscored(rows: DataFrame) -> DataFrame:
 
 
 def cross_validated_forest(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Forest accuracy per fold, folds by series so no series is on both sides.
+    """Forest accuracy per fold with rows, folds by series so no series is on both sides.
 
     A fold whose complement has no rows (every recording hashed into it)
     has no model; its rows are still counted and its accuracy is null.
@@ -309,21 +309,14 @@ def cross_validated_forest(spark: SparkSession, data_dir: str, folds: int = 5) -
     for p in parts[1:]:
         scored = scored.unionByName(p)
     scored = scored.checkpoint()
-    all_folds = spark.createDataFrame([(k,) for k in range(folds)], "fold int")
-    acc = mdl.fold_accuracy(scored)
-    return all_folds.join(acc, "fold", "left").select(
-        "fold",
-        F.coalesce("series", F.lit(0)).cast("long").alias("series"),
-        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-        "accuracy",
-    )
+    return mdl.fold_accuracy(scored).select("fold", "series", "rows", "accuracy")
 
 
 def _holdout_model(spark: SparkSession, data_dir: str):
     """Training rows with folds and the forest fitted on folds 1-4 (None without rows)."""
     data = mdl.with_folds(forest_training_stage(spark, data_dir))
     path = stage_path(spark, "holdout_forest_model", _train_fp(data_dir))
-    if table_exists(spark, path + "/metadata"):
+    if mdl.is_saved(spark, path):
         return data, mdl.load_forest(path)
     train = data.where("fold != 0")
     if train.isEmpty():
@@ -376,19 +369,25 @@ def holdout_event_ap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tune_boosted_trees(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
-    """Grid of boosted-tree settings scored by series-fold cross-validated accuracy.
+def tune_boosted_trees(spark: SparkSession, data_dir: str, folds: int = 2) -> DataFrame:
+    """Boosted-tree settings around the model's own, scored by series-fold cross-validated accuracy.
 
-    One row per setting: depth (leaf budget 2**depth), learning rate, rounds
-    and the mean held-out accuracy over the folds.
+    The model's depth, learning rate and rounds come first, then each of the
+    three changed alone. One row per setting: depth (leaf budget 2**depth),
+    learning rate, rounds and the mean held-out accuracy over the folds. A fold
+    without rows, or with all of them, is left out; the accuracy is null if
+    none remains.
     """
     src.start(spark)
     data = mdl.with_folds(sampled_training_stage(spark, data_dir), folds).checkpoint()
-    grid = [(d, r, n) for d in (3, 5) for r in (0.05, mdl.BOOSTED_RATE) for n in (10, 30)]
+    own = (mdl.BOOSTED_MAX_DEPTH, mdl.BOOSTED_RATE, mdl.BOOSTED_ROUNDS)
+    grid = [own, (own[0] - 2, *own[1:]), (own[0], own[1] / 2, own[2]), (*own[:2], own[2] // 3)]
+    sizes = {r["fold"]: r["count"] for r in data.groupBy("fold").count().collect()}
+    usable = [k for k, n in sizes.items() if n < sum(sizes.values())]
     rows = []
     for depth, rate, rounds in grid:
         accs = []
-        for k in range(folds):
+        for k in usable:
             train = data.where(F.col("fold") != k)
             model = mdl.fit(mdl.boosted(rounds, rate, depth), train, BOOSTED_INPUTS)
             scored = mdl.predict(model, data.where(F.col("fold") == k), BOOSTED_INPUTS)

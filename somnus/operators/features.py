@@ -337,5 +337,6 @@ def rolling_features(
         schema = schema.add(c, IntegerType())
     for r in requests:
         schema = schema.add(r.name, LongType() if r.dtype == "bigint" else IntegerType())
-    chunked = chunk_with_halo(prepared.select(*cols), pos, chunk_rows, halo)
+    # The explicit shuffle splits recordings that an earlier join has put into one task each.
+    chunked = chunk_with_halo(prepared.select(*cols), pos, chunk_rows, halo).repartition(key, "_chunk")
     return chunked.groupBy(key, "_chunk").applyInPandas(_chunk_features(requests, carry, varied, pos, keep), schema)

@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from somnus.functions.columns import series_md5_fold
+from somnus.sources.io import table_exists
 
 # Forest settings: 500 trees, at least 25 rows per leaf, seed 42. MLlib needs
-# a depth limit; 16 levels leave the leaf-size rule as the binding limit.
+# a depth limit. With more than 25 x 2**16 training rows it binds before the leaf size.
 FOREST_TREES = 500
 FOREST_MIN_LEAF = 25
 FOREST_MAX_DEPTH = 16
@@ -119,6 +120,11 @@ def save(model, path: str) -> None:
     model.write().overwrite().save(path)
 
 
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """True when a model was completely written at ``path``: its trees come after its metadata."""
+    return table_exists(spark, path + "/data")
+
+
 def load_forest(path: str) -> RandomForestClassificationModel:
     return RandomForestClassificationModel.load(path)
 

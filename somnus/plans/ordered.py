@@ -48,7 +48,8 @@ def add_positions(
     """
     keys = [key] if isinstance(key, str) else list(key)
     b = "_bucket"
-    rows = df.withColumn(b, bucket_of(order, bucket_width))
+    # Rows that a join has dealt out by ``key`` alone would otherwise stay so, a whole key in one task.
+    rows = df.withColumn(b, bucket_of(order, bucket_width)).repartition(*keys, b)
     w = Window.partitionBy(*keys, b).orderBy(order)
     if dedup:
         rows = (

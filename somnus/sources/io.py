@@ -7,8 +7,6 @@ pruning and filter push-down reach the Parquet reader.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,10 +19,15 @@ from somnus.schemas import (
 )
 
 
+def _holds_csv(spark: SparkSession, path: str) -> bool:
+    """True for a folder of CSV files, in any store that Spark reads."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/*.csv")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.globStatus(pattern))
+
+
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    if path.lower().endswith(".csv") or os.path.isdir(path) and any(
-        f.endswith(".csv") for f in os.listdir(path)
-    ):
+    if path.lower().endswith(".csv") or _holds_csv(spark, path):
         return spark.read.csv(path, schema=schema, header=True, mode="PERMISSIVE")
     df = spark.read.schema(schema).parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

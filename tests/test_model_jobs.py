@@ -31,7 +31,7 @@ def test_folds_partition_the_training_rows(spark, data_root, scale):
     training = modelling.forest_training_set(spark, f"{data_root}/{scale}")
     assert folds["rows"].sum() == training.count()
     assert folds["series"].sum() == training.select("series_id").distinct().count()
-    assert len(folds) == 5
+    assert (folds["rows"] > 0).all() and folds["fold"].is_unique
     scored = folds.dropna(subset=["accuracy"])
     assert scored["accuracy"].between(0, 1).all()
     # A fold has an accuracy exactly when it has rows and its complement has rows too.
