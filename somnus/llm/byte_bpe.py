@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import cache
 from pathlib import Path
 
 import ahocorasick
@@ -21,7 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from somnus.llm.words import WordTable, encode_texts
+from somnus.llm.words import WordTable, encode_texts, worker_memo
 
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -104,7 +103,6 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-@cache
 def _worker(rank_lines: bytes, pattern: str) -> tuple[ByteBpe, WordTable]:
     bpe = ByteBpe(rank_lines, pattern)
     return bpe, WordTable(lambda words: list(map(bpe.encode, words)))
@@ -123,7 +121,7 @@ def encode(documents: DataFrame, ranks: bytes, key: str = "doc_id", text: str =
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, table = _worker(ranks, pattern)
+        _, table = worker_memo(_worker, ranks, pattern)
         for batch in batches:
             ids, starts = encode_texts(batch.column(1), table, space_joins_next=True)
             flat = ids.astype("<u4", copy=False).tobytes()
@@ -138,7 +136,7 @@ def decode(encoded: DataFrame, ranks: bytes, key: str = "doc_id") -> DataFrame:
     """``encoded`` (``key``, ``ids``) with the ``decoded`` bytes of each row; null ids decode to no bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, _ = _worker(ranks, SPLIT_PATTERN)
+        bpe, _ = worker_memo(_worker, ranks, SPLIT_PATTERN)
         for batch in batches:
             texts = [bpe.decode(np.frombuffer(x.as_buffer() or b"", "<u4").tolist()) if x.is_valid else b"" for x in batch.column(1)]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], names=[key, "ids", "decoded"])

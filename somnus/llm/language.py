@@ -12,14 +12,13 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from somnus.llm.words import WordTable, encode_texts
+from somnus.llm.words import WordTable, encode_texts, worker_memo
 
 PROFILE = 400
 #: n-grams of a document that are compared.
@@ -42,15 +41,14 @@ def grams(piece: str) -> list[int]:
     return [zlib.crc32(g.encode()) for g in found]
 
 
-@cache
 def _table() -> WordTable:
-    return WordTable(lambda words: list(map(grams, words)), limit=500_000)
+    return WordTable(lambda words: list(map(grams, words)), limit=200_000)
 
 
 def text_grams(texts: pa.Array) -> Iterator[np.ndarray]:
     """All n-grams of each whole text; none for a null one."""
     for at in range(0, len(texts), TEXTS):
-        ids, starts = encode_texts(texts.slice(at, TEXTS), _table(), space_joins_next=False)
+        ids, starts = encode_texts(texts.slice(at, TEXTS), worker_memo(_table), space_joins_next=False)
         yield from (ids[a:b] for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()))
 
 

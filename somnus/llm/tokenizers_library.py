@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import os
 import re
-from functools import cache
 from pathlib import Path
 
-from somnus.llm.words import WordTable
+from somnus.llm.words import WordTable, worker_memo
 
 #: How byte-level vocabularies write a space.
 SPACE_MARK = "\u0120"
 
 
-@cache
 def word_table(definition: str) -> WordTable:
-    """A worker's table for the tokenizer that the JSON text ``definition`` describes.
+    """This worker's table for the tokenizer that the JSON text ``definition`` describes."""
+    return worker_memo(_new_table, definition)
 
-    Strings of special tokens in a text are ordinary text.
-    """
+
+def _new_table(definition: str) -> WordTable:
+    """Strings of special tokens in a text are ordinary text."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 

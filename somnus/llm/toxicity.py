@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somnus.llm.tables import written
+from somnus.llm.words import worker_memo
 
 BUCKETS = 1 << 20
 #: Training texts: confirmed toxic ones, and unlabelled ones.
@@ -37,7 +38,7 @@ class WordFeatures(dict):
     """A worker's memo of each word's hashed features, emptied when large."""
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         marked = f"<{word}>"
         parts = {marked, marked[:5], marked[:6], marked[:7]}
@@ -45,13 +46,10 @@ class WordFeatures(dict):
         return found
 
 
-_FEATURES = WordFeatures()
-
-
 def features(text: str | None) -> np.ndarray:
     """The distinct features of a whole text."""
-    words = set(_WORDS((text or "").lower()))
-    return np.unique(np.fromiter((f for w in words for f in _FEATURES[w]), np.int32))
+    words, memo = set(_WORDS((text or "").lower())), worker_memo(WordFeatures)
+    return np.unique(np.fromiter((f for w in words for f in memo[w]), np.int32))
 
 
 @dataclass(frozen=True)

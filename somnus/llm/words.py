@@ -9,6 +9,8 @@ the concatenation of a function of its words.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import lru_cache
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,18 @@ import pyarrow.compute as pc
 #: A word that is empty or starts with white space follows a run of white space, which belongs together.
 AFTER_RUN = "^(?:$|[\\t-\\r\\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}])"
 
+Memo = TypeVar("Memo")
+
+
+@lru_cache(maxsize=1)
+def worker_memo(make: Callable[..., Memo], *args) -> Memo:
+    """What ``make(*args)`` returns, kept until this worker is asked for another memo.
+
+    Workers outlive a stage. With one memo at a time, what an operator has
+    remembered doesn't take memory from the operators after it.
+    """
+    return make(*args)
+
 
 def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions of the slices ``starts[i] : starts[i] + lengths[i]``, one after the other."""
