@@ -33,17 +33,17 @@ def _detections(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return ev.valid_detections(checked, truth), truth
 
 
-def _ap_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def _matched(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Match flags (written once, as every sweep reads them), truth and all submissions."""
+    det, truth = _detections(spark, data_dir)
     fp = _fp(data_dir, "candidate_events", "train_series", "train_events")
+    flags = stage(spark, "event_match_flags", fp, lambda: ev.match_detections(det, truth))
+    return flags, truth, src.raw_candidates(spark, data_dir).select("submission_id").distinct()
 
-    def build() -> DataFrame:
-        det, truth = _detections(spark, data_dir)
-        # The matching runs once; the precision-recall sweep reads its flags twice.
-        flags = stage(spark, "event_match_flags", fp, lambda: ev.match_detections(det, truth))
-        subs = src.raw_candidates(spark, data_dir).select("submission_id").distinct()
-        return ev.average_precision(flags, truth, subs)
 
-    return stage(spark, "event_ap", fp, build)
+def _ap_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    fp = _fp(data_dir, "candidate_events", "train_series", "train_events")
+    return stage(spark, "event_ap", fp, lambda: ev.average_precision(*_matched(spark, data_dir)))
 
 
 def event_ap_by_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +58,12 @@ def event_detection_ap(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.mean_ap(_ap_table(spark, data_dir))
 
 
+def per_series_event_ap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AP per submission, recording and kind: the recordings that a detector fails on."""
+    src.start(spark)
+    return ev.average_precision_by_series(*_matched(spark, data_dir))
+
+
 def submission_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submissions ranked by AP, with valid and rejected row counts."""
     from pyspark.sql import Window

@@ -156,12 +156,12 @@ def _brute_ap(dets: list[tuple], truth: list[tuple], tol: int) -> dict[str, floa
             ds = sorted([d for d in dets if d[1] == sid and d[2] == kind], key=lambda d: (-d[4], d[3], d[0]))
             for d in ds:
                 best = None
-                for s in ts:
-                    if s in used:
+                for i, s in enumerate(ts):
+                    if i in used:
                         continue
                     dist = abs(d[3] - s)
                     if dist < tol and (best is None or dist < best[0]):
-                        best = (dist, s)
+                        best = (dist, i)
                 if best:
                     used.add(best[1])
                 flags.append((d[4], best is not None))
@@ -184,6 +184,7 @@ def test_average_precision_equals_brute_force(spark):
         for night in range(6):
             truth.append((sid, "onset", night * 3000 + rng.randint(0, 50)))
             truth.append((sid, "wakeup", night * 3000 + 1500 + rng.randint(0, 50)))
+    truth += truth[:3]  # two nights can have their event on one step
     dets = []
     for rid in range(120):
         sid, kind, s = rng.choice(truth)

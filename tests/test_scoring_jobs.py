@@ -51,12 +51,12 @@ def _greedy_ap(dets, truth, kind, tol):
         used = set()
         for d in sorted((d for d in dets if d[2] == sid and d[3] == kind), key=lambda d: (-d[5], d[4], d[0])):
             best = None
-            for s in steps:
-                if s in used:
+            for i, s in enumerate(steps):
+                if i in used:
                     continue
                 dist = abs(d[4] - s)
                 if dist < tol and (best is None or dist < best[0]):
-                    best = (dist, s)
+                    best = (dist, i)
             if best:
                 used.add(best[1])
             flags.append((d[5], best is not None))
@@ -94,3 +94,20 @@ def test_mean_ap_is_the_mean_over_kinds_and_tolerances(spark, small_dir):
     for sub, rows in per.groupby("submission_id"):
         assert abs(mean.loc[sub, "ap"] - rows["ap"].mean()) < 1e-12
         assert 0.0 <= mean.loc[sub, "ap"] <= 1.0
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_ap_by_series_equals_greedy_matching(spark, small_dir, odd_dir, which):
+    data_dir = small_dir if which == "small" else odd_dir
+    truth, dets, subs = _inputs(_duck(data_dir))
+    groups = {(t[0], t[1]) for t in truth}
+    got = quality.per_series_event_ap(spark, data_dir).collect()
+    assert {(r["submission_id"], r["series_id"], r["event"]) for r in got} == {(s, *g) for s in subs for g in groups}
+    assert len(got) == len(subs) * len(groups)
+    for row in got:
+        own_truth = [t for t in truth if t[0] == row["series_id"]]
+        own = [d for d in dets if d[1] == row["submission_id"] and d[2] == row["series_id"]]
+        found = [_greedy_ap(own, own_truth, row["event"], tol) for tol in TOLERANCES]
+        assert abs(row["ap"] - sum(f[0] for f in found) / len(TOLERANCES)) < 1e-9
+        assert row["detections"] == found[0][2]
+        assert row["truth"] == sum(t[1] == row["event"] for t in own_truth)
