@@ -11,7 +11,7 @@ nowhere is never tried again, so the time is linear in the piece.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import ahocorasick
@@ -26,10 +26,24 @@ from somnus.llm.words import WordTable, encode_texts, worker_memo
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+class Memo(dict):
+    """What ``make`` returned for each key, emptied when it holds more than ``limit``."""
+
+    def __init__(self, make: Callable, limit: int):
+        super().__init__()
+        self.make, self.limit = make, limit
+
+    def __missing__(self, key):
+        if len(self) >= self.limit:
+            self.clear()
+        found = self[key] = self.make(key)
+        return found
+
+
 class ByteBpe:
     """Encoder and decoder for the tokens of a rank file (one ``base64 rank`` pair a line)."""
 
-    PAIRS = 2_000_000  # memoised pairs before the memo is emptied
+    PAIRS = 1_000_000  # memoised pairs before the memo is emptied
 
     def __init__(self, rank_lines: bytes, pattern: str = SPLIT_PATTERN):
         self.ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, rank_lines.splitlines()) if t}
@@ -41,8 +55,8 @@ class ByteBpe:
         for token, rank in self.ranks.items():
             self.automaton.add_word(token[::-1].decode("latin-1"), rank)
         self.automaton.make_automaton()
-        self.fits: dict[tuple[int, int], bool] = {}
-        self.prefixes: dict[int, int | None] = {}
+        self.compatible = Memo(self._compatible, self.PAIRS)
+        self.shorter = Memo(self._shorter, len(self.ranks) + 1)
 
     def merged(self, piece: bytes) -> list[bytes]:
         """Plain rank-ordered merging, for the short joins of two tokens."""
@@ -55,21 +69,14 @@ class ByteBpe:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
-    def compatible(self, left: int, right: int) -> bool:
-        known = self.fits.get((left, right))
-        if known is None:
-            if len(self.fits) >= self.PAIRS:
-                self.fits.clear()
-            a, b = self.tokens[left], self.tokens[right]
-            known = self.fits[left, right] = self.merged(a + b) == [a, b]
-        return known
+    def _compatible(self, pair: tuple[int, int]) -> bool:
+        a, b = self.tokens[pair[0]], self.tokens[pair[1]]
+        return self.merged(a + b) == [a, b]
 
-    def shorter(self, token: int) -> int | None:
+    def _shorter(self, token: int) -> int | None:
         """The longest token that is a proper prefix of ``token``."""
-        if token not in self.prefixes:
-            t = self.tokens[token]
-            self.prefixes[token] = next((self.ranks[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in self.ranks), None)
-        return self.prefixes[token]
+        t = self.tokens[token]
+        return next((self.ranks[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in self.ranks), None)
 
     def encode_piece(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
@@ -88,12 +95,12 @@ class ByteBpe:
                 token = out.pop()
                 at -= len(self.tokens[token])
             end = at + len(self.tokens[token])
-            if not dead[end] and (not out or self.compatible(out[-1], token)):
+            if not dead[end] and (not out or self.compatible[out[-1], token]):
                 out.append(token)
                 at = end
                 token = longest[at] if at < size else None
             else:
-                token = self.shorter(token)
+                token = self.shorter[token]
         return out
 
     def encode(self, text: str) -> list[int]:
