@@ -32,53 +32,86 @@ def worker_memo(make: Callable[..., Memo], *args) -> Memo:
     return make(*args)
 
 
-def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Positions of the slices ``starts[i] : starts[i] + lengths[i]``, one after the other."""
-    ends = np.cumsum(lengths)
-    total = int(ends[-1]) if len(ends) else 0
-    return np.repeat(starts - (ends - lengths), lengths) + np.arange(total)
+#: Words whose integers are put in text order at once.
+WORDS_AT_ONCE = 1 << 18
+
+
+def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The slices ``flat[starts[i] : starts[i] + lengths[i]]``, one after the other."""
+    out = np.empty(int(lengths.sum(dtype=np.int64)), flat.dtype)
+    done = 0
+    for at in range(0, len(starts), WORDS_AT_ONCE):
+        first, size = starts[at : at + WORDS_AT_ONCE], lengths[at : at + WORDS_AT_ONCE]
+        ends = np.cumsum(size, dtype=np.int64)
+        total = int(ends[-1])
+        out[done : done + total] = flat[np.repeat(first - (ends - size), size) + np.arange(total)]
+        done += total
+    return out
 
 
 class WordTable:
     """A worker's store of ``word -> integers``, filled by ``encode`` for words it hasn't seen.
 
-    It is emptied when it holds more than ``limit`` words, which bounds its
-    memory; words are then encoded anew.
+    Words that a batch holds once are mostly never seen again. Their integers
+    lie behind those of the lasting words until the next batch overwrites
+    them. The table is emptied when it holds more than ``limit`` lasting words.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], limit: int = 800_000):
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], limit: int = 500_000):
         self.encode, self.limit = encode, limit
         self.clear()
 
     def clear(self) -> None:
         self.rows: dict[str, int] = {}
         self.starts, self.lengths = np.zeros(1024, np.int64), np.zeros(1024, np.int32)
-        self.flat, self.used = np.zeros(4096, np.uint32), 0
+        self.flat = np.zeros(4096, np.uint32)
+        self.size = self.used = self.lasting = 0
+
+    def new_batch(self) -> None:
+        """Forget what wasn't to last."""
+        if len(self.rows) > self.limit:
+            self.clear()
+        self.size, self.used = len(self.rows), self.lasting
 
     def _room(self, rows: int, ids: int) -> None:
         if rows > len(self.starts):
-            more = max(rows, 2 * len(self.starts)) - len(self.starts)
+            more = max(rows, len(self.starts) * 3 // 2) - len(self.starts)
             self.starts = np.concatenate([self.starts, np.zeros(more, np.int64)])
             self.lengths = np.concatenate([self.lengths, np.zeros(more, np.int32)])
         if ids > len(self.flat):
-            self.flat = np.concatenate([self.flat, np.zeros(max(ids, 2 * len(self.flat)) - len(self.flat), np.uint32)])
-
-    def lookup(self, words: list[str]) -> np.ndarray:
-        """The row of each word."""
-        rows = self.rows
-        new = [w for w in dict.fromkeys(words) if w not in rows]
-        for at in range(0, len(new), 50_000):
-            part = new[at : at + 50_000]
-            found = self.encode(part)
-            lengths = np.fromiter(map(len, found), np.int32, len(part))
-            total, first = int(lengths.sum()), len(rows)
-            self._room(first + len(part), self.used + total)
-            self.lengths[first : first + len(part)] = lengths
-            self.starts[first : first + len(part)] = self.used + np.cumsum(lengths) - lengths
+            self.flat = np.concatenate([self.flat, np.zeros(max(ids, len(self.flat) * 3 // 2) - len(self.flat), np.uint32)])
+
+    def _add(self, words: list[str]) -> np.ndarray:
+        """New rows for ``words``."""
+        before = self.size
+        for at in range(0, len(words), 50_000):
+            found = self.encode(words[at : at + 50_000])
+            lengths = np.fromiter(map(len, found), np.int32, len(found))
+            total, last = int(lengths.sum()), self.size + len(found)
+            self._room(last, self.used + total)
+            self.lengths[self.size : last] = lengths
+            self.starts[self.size : last] = self.used + np.cumsum(lengths) - lengths
             self.flat[self.used : self.used + total] = np.fromiter((i for ids in found for i in ids), np.uint32, total)
-            self.used += total
-            rows.update(zip(part, range(first, first + len(part))))
-        return np.fromiter(map(rows.__getitem__, words), np.int64, len(words))
+            self.size, self.used = last, self.used + total
+        return np.arange(before, self.size, dtype=np.int32)
+
+    def lookup(self, words: list[str], lasts: np.ndarray) -> np.ndarray:
+        """The row of each of the distinct ``words``, the first of a batch. Those where ``lasts`` is true are remembered."""
+        rows = np.fromiter((self.rows.get(w, -1) for w in words), np.int32, len(words))
+        for remember in (True, False):
+            new = np.flatnonzero((rows < 0) & (lasts == remember))
+            added = [words[i] for i in new]
+            rows[new] = self._add(added)
+            if remember:
+                self.rows.update(zip(added, rows[new].tolist()))
+                self.lasting = self.used
+        return rows
+
+    def lookup_once(self, words: list[str]) -> np.ndarray:
+        """The row of each word, for this batch only."""
+        distinct = dict.fromkeys(words)
+        distinct = dict(zip(distinct, self._add(list(distinct)).tolist()))
+        return np.fromiter(map(distinct.__getitem__, words), np.int32, len(words))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -96,24 +129,24 @@ def encode_texts(texts: pa.Array, table: WordTable, space_joins_next: bool) -> t
     space are then encoded whole. Otherwise white space has no integers of
     its own.
     """
-    if len(table.rows) > table.limit:
-        table.clear()
+    table.new_batch()
     texts = pc.fill_null(texts, "")
     words, offsets = split_words(texts if space_joins_next else pc.replace_substring(texts, "\n", " "))
     distinct = words.dictionary_encode()
     known = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
     places = distinct.indices.to_numpy()
-    rows = table.lookup([" " + w for w in known] if space_joins_next else known)[places]
-    lengths = table.lengths[rows].astype(np.int64)
+    repeated = np.bincount(places, minlength=len(known)) > 1
+    rows = table.lookup([" " + w for w in known] if space_joins_next else known, repeated)[places]
+    lengths = table.lengths[rows]
     if space_joins_next and len(texts):
         first = offsets[:-1]
         in_run = pc.match_substring_regex(distinct.dictionary, AFTER_RUN).to_numpy(zero_copy_only=False)[places]
         in_run[first] = False
         whole = np.logical_or.reduceat(in_run, first)
-        rows[first] = table.lookup(words.take(pa.array(first)).to_pylist())
-        rows[first[whole]] = table.lookup(texts.filter(pa.array(whole)).to_pylist())
+        rows[first] = table.lookup_once(words.take(pa.array(first)).to_pylist())
+        rows[first[whole]] = table.lookup_once(texts.filter(pa.array(whole)).to_pylist())
         lengths[np.repeat(whole, np.diff(offsets))] = 0
         lengths[first] = table.lengths[rows[first]]
-    ids = table.flat[gather(table.starts[rows], lengths)]
-    ends = np.concatenate([[0], np.cumsum(lengths)])
-    return ids, ends[offsets]
+    del words, distinct, known, places
+    ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])[offsets]
+    return gather(table.flat, table.starts[rows], lengths), ends
