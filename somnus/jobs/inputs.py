@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from somnus.jobs.stages import fingerprint, stage
 from somnus.operators import annotations as ann
 from somnus.operators.ingest import prepare_annotations, prepare_series
 from somnus.session import use_utc
@@ -46,21 +49,29 @@ def annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_annotations(raw_events(spark, data_dir))
 
 
+def _annotation_stage(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A small table made from the annotations, written once and read by every job that needs it."""
+    return stage(spark, f"annotations_{name}", fingerprint(path(data_dir, "train_events"), path(data_dir, "train_series")), build)
+
+
 def validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ann.validate(annotations(spark, data_dir))
+    return _annotation_stage(spark, data_dir, "validation", lambda: ann.validate(annotations(spark, data_dir)))
 
 
 def clean_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = annotations(spark, data_dir)
-    return ann.clean(a, ann.validate(a))
+    return _annotation_stage(spark, data_dir, "clean", lambda: ann.clean(annotations(spark, data_dir), validation(spark, data_dir)))
+
+
+def quarantined_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _annotation_stage(spark, data_dir, "quarantine", lambda: ann.quarantine(annotations(spark, data_dir), validation(spark, data_dir)))
 
 
 def usable_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ann.usable_series(validation(spark, data_dir), raw_train(spark, data_dir))
+    return _annotation_stage(spark, data_dir, "usable", lambda: ann.usable_series(validation(spark, data_dir), raw_train(spark, data_dir)))
 
 
 def intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ann.sleep_intervals(clean_annotations(spark, data_dir))
+    return _annotation_stage(spark, data_dir, "intervals", lambda: ann.sleep_intervals(clean_annotations(spark, data_dir)))
 
 
 def truth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from somnus.jobs.pipeline import (
     prepared_train_stage,
     test_features_stage,
     train_features_stage,
-    validation_stages,
+    validate_annotations,
 )
 from somnus.jobs.stages import stage, stage_path
 from somnus.operators import annotations as ann
@@ -129,6 +129,22 @@ def forest_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest_training_stage(spark, data_dir).select(*FEATURE_ID_COLUMNS, *FULL_FEATURES, "asleep")
 
 
+def annotated_day_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's training rows on UTC dates on which their recording has a timed annotation.
+
+    Days without any annotation are labelled awake although nobody looked at
+    them. Scaling comes first, so the rows equal those of the whole set.
+    """
+    src.start(spark)
+    rows = stage(
+        spark,
+        "annotated_day_training_set",
+        _train_fp(data_dir),
+        lambda: ann.annotated_days(forest_training_set(spark, data_dir), src.clean_annotations(spark, data_dir)),
+    )
+    return rows.select(*FEATURE_ID_COLUMNS, *FULL_FEATURES, "asleep")
+
+
 def sampled_training_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """One million hashed rows, compact features at full resolution, scaled, labelled."""
 
@@ -238,7 +254,7 @@ def sleep_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     src.start(spark)
     fp = _all_fp(data_dir)
-    validation_stages(spark, data_dir)
+    validate_annotations(spark, data_dir)
     train_features_stage(spark, data_dir)
     forest_training_stage(spark, data_dir)
     model = forest_model(spark, data_dir)
@@ -270,7 +286,7 @@ def boosted_sleep_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sampled, boosted variant of the whole job, with its submission CSV."""
     src.start(spark)
     fp = _all_fp(data_dir)
-    validation_stages(spark, data_dir)
+    validate_annotations(spark, data_dir)
     model = boosted_model(spark, data_dir)
     scored = mdl.predict(model, _scaled_compact_test(spark, data_dir), BOOSTED_INPUTS)
     events = stage(spark, "boosted_submission_events", fp, lambda: detect_events(scored))

@@ -21,7 +21,7 @@ from somnus.operators.features import (
 )
 from somnus.operators.ingest import ANNOTATION_COLUMNS, PREPARED_COLUMNS, prepare_annotations, prepare_series
 from somnus.schemas import FULL_FEATURES, COMPACT_FEATURES, WINDOW_MINUTES
-from somnus.sources.io import write_table
+from somnus.sources.io import read_annotations, write_table
 
 FEATURE_ID_COLUMNS = ["series_id", "step", "timestamp", "hour"]
 
@@ -60,6 +60,12 @@ def prepare_annotations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.annotations(spark, data_dir)
 
 
+def prepare_annotation_files(spark: SparkSession, path: str) -> DataFrame:
+    """Annotations delivered at ``path`` as Parquet or headed CSV files, prepared in the same way."""
+    src.start(spark)
+    return prepare_annotations(read_annotations(spark, path))
+
+
 # Annotations ----------------------------------------------------------------
 
 
@@ -75,23 +81,12 @@ def count_mismatch_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return ann.count_mismatches(ann.kind_counts(src.annotations(spark, data_dir)))
 
 
-def validation_stages(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Write the validation outputs: quarantine, usable series list, clean annotations."""
-    fp = _fp(data_dir, "train_events", "train_series")
-    paths = {k: stage_path(spark, f"annotations_{k}", fp) for k in ("validation", "quarantine", "usable", "clean")}
-    a = src.annotations(spark, data_dir)
-    v = stage(spark, "annotations_validation", fp, lambda: ann.validate(a))
-    stage(spark, "annotations_quarantine", fp, lambda: ann.quarantine(a, v))
-    stage(spark, "annotations_clean", fp, lambda: ann.clean(a, v))
-    stage(spark, "annotations_usable", fp, lambda: ann.usable_series(v, src.raw_train(spark, data_dir)))
-    return paths
-
-
 def validate_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: counts, balanced and usable; writes quarantine, usable list and clean rows."""
     src.start(spark)
-    paths = validation_stages(spark, data_dir)
-    return spark.read.parquet(paths["validation"])
+    for write in (src.quarantined_annotations, src.clean_annotations, src.usable_ids):
+        write(spark, data_dir)
+    return src.validation(spark, data_dir)
 
 
 def clean_annotations(spark: SparkSession, data_dir: str) -> DataFrame:

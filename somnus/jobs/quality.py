@@ -110,6 +110,20 @@ def candidate_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame
     ).withColumn("match_rate", F.col("matched") / F.col("detections"))
 
 
+def detected_vs_annotated_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per submission, recording and night: annotated and nearest detected steps and their differences."""
+    src.start(spark)
+    checked = stage(spark, "candidates_checked", _fp(data_dir, "candidate_events", "train_series"), lambda: _checked(spark, data_dir))
+    submissions = src.raw_candidates(spark, data_dir).select("submission_id").distinct()
+    return ev.compare_nights(src.annotations(spark, data_dir), checked.where("ok"), submissions)
+
+
+def nonwear_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half an hour or more without motion at one arm angle: the device was not worn."""
+    src.start(spark)
+    return aud.motionless_periods(prepared_train_stage(spark, data_dir))
+
+
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per training recording: rows, samples, step and time range, nulls, days."""
     src.start(spark)

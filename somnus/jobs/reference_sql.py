@@ -401,6 +401,26 @@ SELECT submission_id, least(9, floor(c.score * 10))::INTEGER AS bucket, count(*)
 FROM n JOIN (SELECT DISTINCT row_id, score FROM candidate_events) c USING (row_id)
 GROUP BY 1, 2"""
 
+NONWEAR_PERIODS = _with(_prepared("train_series")) + """
+SELECT series_id, min(step) AS first_step, max(step) AS last_step, count(*) AS samples, anglez FROM (
+  SELECT *, sum(starts) OVER (PARTITION BY series_id ORDER BY step) AS run FROM (
+    SELECT *, CASE WHEN enmo = 0 AND lag(enmo) OVER w = 0 AND lag(anglez) OVER w = anglez THEN 0 ELSE 1 END AS starts
+    FROM prepared WHERE enmo IS NOT NULL AND anglez IS NOT NULL WINDOW w AS (PARTITION BY series_id ORDER BY step)))
+WHERE enmo = 0 GROUP BY series_id, run, anglez HAVING count(*) >= 360"""
+ANNOTATED_DAY_TRAINING_SET = _with(_ANNOTATIONS, _VALIDATION, _CLEAN, "rows AS (" + FOREST_TRAINING_SET + ")") + """
+SELECT * FROM rows r WHERE EXISTS (
+  SELECT 1 FROM clean c WHERE c.series_id = r.series_id AND c.timestamp::DATE = r.timestamp::DATE)"""
+_NIGHT_DETECTION = """(SELECT c.step FROM checked c WHERE c.reason IS NULL AND c.submission_id = n.submission_id
+    AND c.series_id = n.series_id AND c.event = '{0}' AND abs(c.step - n.annotated_{0}) <= 8640
+    ORDER BY abs(c.step - n.annotated_{0}), c.step LIMIT 1)"""
+DETECTED_AND_ANNOTATED_NIGHTS = _with(_ANNOTATIONS, _CHECKED) + f"""
+SELECT submission_id, series_id, night, annotated_onset, detected_onset, detected_onset - annotated_onset AS onset_difference,
+  annotated_wakeup, detected_wakeup, detected_wakeup - annotated_wakeup AS wakeup_difference FROM (
+  SELECT n.*, {_NIGHT_DETECTION.format('onset')} AS detected_onset, {_NIGHT_DETECTION.format('wakeup')} AS detected_wakeup FROM (
+    SELECT submission_id, series_id, night, max(step) FILTER (WHERE event = 'onset') AS annotated_onset,
+      max(step) FILTER (WHERE event = 'wakeup') AS annotated_wakeup
+    FROM annotations, (SELECT DISTINCT submission_id FROM candidate_events) GROUP BY 1, 2, 3) n)"""
+
 # Query name -> reference SQL.
 _BY_QUERY = {
     "prepare_train_series": PREPARED_TRAIN_SAMPLES,
@@ -453,6 +473,9 @@ _BY_QUERY = {
     "validate_submissions": SUBMISSION_CHECKS,
     "nearest_truth_distance": NEAREST_TRUTH,
     "candidate_score_calibration": SCORE_CALIBRATION,
+    "nonwear_periods": NONWEAR_PERIODS,
+    "annotated_day_training_set": ANNOTATED_DAY_TRAINING_SET,
+    "detected_vs_annotated_nights": DETECTED_AND_ANNOTATED_NIGHTS,
 }
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from somnus.functions.columns import offset_text
-from somnus.plans.ordered import add_positions, chunk_with_halo
+from somnus.plans.ordered import BUCKET_STEPS, add_positions, bucket_of, chunk_with_halo
 from somnus.schemas import SECONDS_PER_STEP, STEPS_PER_DAY
 
 
@@ -115,3 +115,31 @@ def duplicate_report(raw: DataFrame) -> DataFrame:
         (F.col("rows") - F.col("_distinct_rows")).alias("repeated_rows"),
         "conflicting_keys",
     ).where((F.col("repeated_rows") > 0) | (F.col("conflicting_keys") > 0))
+
+
+def motionless_periods(prepared: DataFrame, least: int = 360, bucket_width: int = BUCKET_STEPS) -> DataFrame:
+    """Longest runs of at least ``least`` samples without motion at one arm angle.
+
+    Samples without a signal are left out and don't end a run. Runs are found
+    per (recording, step bucket). Those at the edges of a bucket, at most two
+    for each, are then joined with their neighbours.
+    """
+    rows = prepared.where("anglez IS NOT NULL AND enmo IS NOT NULL").select("series_id", "step", "anglez", (F.col("enmo") == 0).alias("still"))
+    rows = rows.withColumn("bucket", bucket_of("step", bucket_width))
+    w = Window.partitionBy("series_id", "bucket").orderBy("step")
+    before = F.lag(F.struct("still", "anglez")).over(w)
+    goes_on = F.col("still") & F.coalesce(before["still"] & (before["anglez"] == F.col("anglez")), F.lit(False))
+    marked = rows.select("*", (~goes_on).cast("int").alias("new"), before.isNull().alias("first"), F.lead("step").over(w).isNull().alias("last"))
+    marked = marked.withColumn("run", F.sum("new").over(w)).where("still OR first OR last")
+    size = [F.min("first_step").alias("first_step"), F.max("last_step").alias("last_step"), F.sum("samples").alias("samples")]
+    runs = marked.groupBy("series_id", "bucket", "run", "anglez", "still").agg(
+        F.min("step").alias("first_step"), F.max("step").alias("last_step"), F.count("*").alias("samples"), F.max("first").alias("first"), F.max("last").alias("last")
+    )
+    by_bucket = Window.partitionBy("series_id").orderBy("first_step")  # at most two rows for each bucket
+    before = F.lag(F.struct("still", "anglez", "last")).over(by_bucket)
+    joins = F.col("first") & F.col("still") & before["last"] & before["still"] & (before["anglez"] == F.col("anglez"))
+    edges = runs.where("first OR last").withColumn("new", (~F.coalesce(joins, F.lit(False))).cast("int"))
+    joined = edges.withColumn("period", F.sum("new").over(by_bucket)).where("still").groupBy("series_id", "period", "anglez").agg(*size)
+    inside = runs.where("still AND NOT first AND NOT last")
+    columns = ["series_id", "first_step", "last_step", "samples", "anglez"]
+    return joined.select(*columns).unionByName(inside.select(*columns)).where(F.col("samples") >= least)

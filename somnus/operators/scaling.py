@@ -12,6 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from somnus.plans.ordered import BUCKET_STEPS, bucket_of
+
+PARTS = 64
+
 
 def _scaled(c: str, s: str | F.Column) -> F.Column:
     sd = F.col(s) if isinstance(s, str) else s
@@ -27,9 +31,13 @@ def feature_deviations(df: DataFrame, features: list[str], by: list[str] | None
 
 
 def scale_per_series(df: DataFrame, features: list[str], key: str = "series_id") -> DataFrame:
-    """Divide each feature by its deviation over the rows of the same recording."""
-    sd = feature_deviations(df, features, [key])
-    joined = df.join(sd, key)
+    """Divide each feature by its deviation over the rows of the same recording.
+
+    A recording's rows are joined in ``PARTS`` parts by their step, each with
+    its own copy of the deviations, so a long recording isn't joined in one task.
+    """
+    sd = feature_deviations(df, features, [key]).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    joined = df.withColumn("_part", F.pmod(bucket_of("step", BUCKET_STEPS), F.lit(PARTS)).cast("int")).join(sd, [key, "_part"])
     others = [c for c in df.columns if c not in features]
     return joined.select(*others, *[_scaled(f, f"_sd_{f}") for f in features]).select(*df.columns)
 

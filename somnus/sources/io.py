@@ -19,16 +19,26 @@ from somnus.schemas import (
 )
 
 
-def _holds_csv(spark: SparkSession, path: str) -> bool:
-    """True for a folder of CSV files, in any store that Spark reads."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/*.csv")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.globStatus(pattern))
+def _holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether the first data file at ``path``, in any store that Spark reads, begins like a Parquet file."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(folder, True)
+    while files.hasNext():
+        found = files.next()
+        if found.getLen() and not found.getPath().getName().startswith(("_", ".")):
+            stream = fs.open(found.getPath())
+            try:
+                return [stream.read() for _ in range(4)] == list(b"PAR1")
+            finally:
+                stream.close()
+    return True
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    if path.lower().endswith(".csv") or _holds_csv(spark, path):
-        return spark.read.csv(path, schema=schema, header=True, mode="PERMISSIVE")
+    """A Parquet table, or one or more headed CSV files, whatever their names. Quoted cells may hold quotes and line breaks."""
+    if not _holds_parquet(spark, path):
+        return spark.read.csv(path, schema=schema, header=True, multiLine=True, escape='"')
     df = spark.read.schema(schema).parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 

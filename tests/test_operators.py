@@ -217,3 +217,26 @@ def test_bernoulli_and_stride(spark):
     n = bernoulli_sample(df, 0.01).count()
     assert 120 < n < 290
     assert stride_global(df, 60).count() == 334
+
+
+def test_motionless_periods_cross_buckets(spark):
+    """Runs that span, touch and end at bucket edges; samples without a signal and missing steps don't end a run."""
+    from somnus.operators.audits import motionless_periods
+
+    still = lambda series, a, b, angle: [(series, s, angle, 0) for s in range(a, b)]
+    rows = still("a", 0, 35, 5) + still("a", 35, 50, 6) + [("a", 50, 6, 9)] + still("a", 51, 54, 6)
+    rows += still("b", 3, 10, 1) + [("b", 10, None, 0), ("b", 11, 1, None)] + still("b", 40, 45, 1)
+    rows += still("c", 0, 10, 2) + [("c", 10, 2, 1)] + still("c", 11, 20, 2)
+    samples = spark.createDataFrame(rows, "series_id string, step bigint, anglez smallint, enmo int")
+    found = {tuple(r) for r in motionless_periods(samples, least=9, bucket_width=10).collect()}
+    assert found == {("a", 0, 34, 35, 5), ("a", 35, 49, 15, 6), ("b", 3, 44, 12, 1), ("c", 0, 9, 10, 2), ("c", 11, 19, 9, 2)}
+
+
+def test_annotations_from_csv_files_of_any_name(spark, tmp_path):
+    from somnus.sources.io import read_annotations
+
+    header = "series_id,night,event,step,timestamp\n"
+    (tmp_path / "first").write_text(header + 'x,1," Onset",5,2020-01-01T00:00:00-0500\n')
+    (tmp_path / "second.txt").write_text(header + '"x ""y"",\nz",2,wakeup,,\n')
+    found = {tuple(r) for r in read_annotations(spark, str(tmp_path)).collect()}
+    assert found == {("x", 1, " Onset", 5, "2020-01-01T00:00:00-0500"), ('x "y",\nz', 2, "wakeup", None, None)}
