@@ -40,10 +40,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    found = simhash.near_duplicates(docs, queries.SHINGLE, queries.DISTANCE)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi").dropDuplicates(["doc_id"])
+    """The row with the smallest id of each group of near duplicates; one without an id only where all lack it.
+
+    Ids may be missing or stand on several texts. So each row gets a key of its
+    own, which is written once and stays the same whenever it is read.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    keyed = written(docs.withColumn("row_key", key), "corpus-rows")
+    found = simhash.near_duplicates(keyed, queries.SHINGLE, queries.DISTANCE, key="row_key")
+    return keyed.join(found.where("row_key = component_id"), "row_key", "left_semi").drop("row_key")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
