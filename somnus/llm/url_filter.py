@@ -38,16 +38,43 @@ def address(url: Column) -> Column:
     return F.when(F.instr(url, "://") > 0, F.concat(F.regexp_extract(url, "^([\\s\\S]*?)://", 1), F.lit("://"), host_of(url), tail))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path from the root with its ``.`` and ``..`` segments resolved."""
+
+    def step(kept: Column, part: Column) -> Column:
+        parent = F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(part == "..", parent).when(part == ".", kept).otherwise(F.concat(kept, F.array(part)))
+
+    none = F.array().cast("array<string>")
+    kept = F.aggregate(F.split(F.substr(path, F.lit(2)), "/"), none, step)
+    end = F.when(path.rlike(r"/\.\.?$"), F.array(F.lit(""))).otherwise(none)
+    return F.concat(F.lit("/"), F.array_join(F.concat(kept, end), "/"))
+
+
+def resolved(link: Column, url: Column) -> Column:
+    """The URL that ``link`` names on the page at ``url``; null for the page itself and for schemes without a host."""
+    scheme, own = F.regexp_extract(url, "^([\\s\\S]*?)://", 1), path_of(url)
+    own = F.when(own == "", "/").otherwise(own)
+    path = F.regexp_extract(link, "^[^?#]*", 0)
+    tail = F.substr(link, F.length(path) + 1)
+    folder = F.regexp_extract(own, "^[\\s\\S]*/", 0)
+    full = F.when(path == "", own).otherwise(_without_dots(F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))))
+    return (
+        F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+        .when((link == "") | link.rlike("^(#|[A-Za-z][A-Za-z0-9+.-]*:)"), F.lit(None))
+        .when(link.startswith("//"), F.concat(scheme, F.lit(":"), link))
+        .otherwise(F.concat(scheme, F.lit("://"), host_of(url), full, tail))
+    )
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``source`` and ``target`` addresses of the canonical links and refresh redirects in the pages' HTML.
 
-    Targets without a host are taken on the page's own host; those relative to
-    its path are not followed.
+    Relative targets are resolved against the page's URL.
     """
     linked = pages.where(F.col(html).rlike("(?i)canonical|http-equiv")).select(F.col(url).alias("url"), F.explode(F.array(F.regexp_extract(html, _CANONICAL, 1), F.regexp_extract(html, _REFRESH, 1))).alias("to"))
-    to, scheme = F.col("to"), F.regexp_extract("url", "^([\\s\\S]*?)://", 1)
-    absolute = F.when(F.instr(to, "://") > 0, to).when(to.startswith("//"), F.concat(scheme, F.lit(":"), to)).when(to.startswith("/"), F.concat(scheme, F.lit("://"), host_of(F.col("url")), to))
-    return linked.select(address(F.col("url")).alias("source"), address(absolute).alias("target")).where("source is not null and target is not null and source != target")
+    target = resolved(F.replace("to", F.lit("&amp;"), F.lit("&")), F.col("url"))
+    return linked.select(address(F.col("url")).alias("source"), address(target).alias("target")).where("source is not null and target is not null and source != target")
 
 
 def rule_for(host: Column, path: Column, rules: list[Rule]) -> Column:

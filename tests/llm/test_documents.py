@@ -127,6 +127,25 @@ def test_url_rules_and_aliases(spark):
     assert url_filter.judge(table.where("false"), rules).count() == 0
 
 
+def test_links_are_resolved_against_their_page(spark):
+    page = "http://Site.org/a/b/c.html?x=1#top"
+    targets = {
+        "next.html": "/a/b/next.html",
+        "../a": "/a/a",
+        "../../../d/./e?u=../f": "/d/e?u=../f",
+        "..": "/a/",
+        "?id=7&amp;p=2": "/a/b/c.html?id=7&p=2",
+        "?to=http://other.org/": "/a/b/c.html?to=http://other.org/",
+        "/x/../y": "/y",
+        "//site.org/z": "/z",
+        "http://site.org/q?a=1&amp;b=2": "/q?a=1&b=2",
+    }
+    rows = [(page, f'<link rel="canonical" href="{to}">') for to in [*targets, "#part", "mailto:someone", ""]]
+    rows.append(("http://site.org", '<meta http-equiv="refresh" content="0; url=first.html">'))
+    got = url_filter.page_links(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert sorted(r["target"] for r in got) == sorted("http://site.org" + path for path in [*targets.values(), "/first.html"])
+
+
 def _invented(spark, size: int):
     """Invented sentences in two made-up languages; some hold one of two made-up insults."""
     draw = np.random.default_rng(3)
