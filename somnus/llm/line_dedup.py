@@ -1,10 +1,11 @@
 """Dropping lines that many documents share, with levelled sorted runs of line hashes.
 
-Documents come in batches, the latest first. A batch looks its lines up in the
-runs of earlier batches: what an anti-join finds to be new is kept in this
-batch's latest document and becomes a run of its own. Runs are sorted by line
-hash, and as soon as a level holds ``FAN`` of them they are merged into one run
-of the next level, so a look-up reads few runs however many batches there were.
+Documents come in batches. Each batch's lines become a run: the hash of every
+line with the number of documents that hold it and the largest of them. Runs
+are sorted by line hash, and as soon as a level holds ``FAN`` of them they are
+merged into one run of the next level, so a look-up reads few runs however many
+batches there were. A line that few documents hold so far is kept as well: a
+later batch may bring the others.
 """
 
 from __future__ import annotations
@@ -31,31 +32,33 @@ def line_key(line: Column) -> Column:
 
 
 class LineRuns:
-    """Lines seen so far, each with the document that keeps it (``line``, ``keeper``), in levels of sorted runs."""
+    """All lines so far with their number of ``documents`` and the largest, the ``keeper``, in levels of sorted runs."""
 
     def __init__(self, job: str = "line-runs"):
         self.job = job
         self.levels: list[list[DataFrame]] = []
 
     def _sorted(self, lines: DataFrame) -> DataFrame:
-        return written(lines.repartition("line").sortWithinPartitions("line"), self.job)
+        return written(lines.sortWithinPartitions("line"), self.job)
+
+    @staticmethod
+    def _merged(runs: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.union, runs).groupBy("line").agg(F.sum("documents").alias("documents"), F.max("keeper").alias("keeper"))
 
     def seen(self) -> DataFrame | None:
         runs = [run for level in self.levels for run in level]
-        return reduce(DataFrame.union, runs) if runs else None
+        return self._merged(runs) if runs else None
 
     def add(self, batch: DataFrame) -> None:
-        """Take in a batch of ``line``, ``document``; lines that no earlier batch had go to their largest document."""
-        latest = batch.groupBy("line").agg(F.max("document").alias("keeper"))
-        seen = self.seen()
-        run = self._sorted(latest if seen is None else latest.join(seen, "line", "left_anti"))
+        """Take in a batch of distinct ``line``, ``document``. No document may be in two batches."""
+        run = self._sorted(batch.groupBy("line").agg(F.count("*").alias("documents"), F.max("document").alias("keeper")))
         for i in range(len(self.levels) + 1):
             if i == len(self.levels):
                 self.levels.append([])
             self.levels[i].append(run)
             if len(self.levels[i]) < FAN:
                 break
-            run, self.levels[i] = self._sorted(reduce(DataFrame.union, self.levels[i])), []
+            run, self.levels[i] = self._sorted(self._merged(self.levels[i])), []
 
 
 def repeated_lines(documents: DataFrame, min_chars: int, min_documents: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -69,15 +72,14 @@ def repeated_lines(documents: DataFrame, min_chars: int, min_documents: int, key
     """
     lines = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("document"), F.explode(F.split(text, "\n")).alias("line"))
     keyed = lines.select("document", line_key(F.col("line")).alias("line")).where(F.length("line") >= min_chars)
-    held = keyed.select("document", F.unhex(F.md5("line")).alias("line")).distinct()
-    shared = held.groupBy("line").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents)
-    shared = written(held.join(shared.select("line"), "line"), "shared-lines")
-    bounds = shared.agg(F.percentile_approx("document", [i / BATCHES for i in range(1, BATCHES)])).first()[0] or []
+    held = written(keyed.select("document", F.unhex(F.md5("line")).alias("line")).distinct(), "lines")
+    bounds = held.agg(F.percentile_approx("document", [i / BATCHES for i in range(1, BATCHES)])).first()[0] or []
     runs = LineRuns()
-    for low, high in reversed(list(zip([None, *bounds], [*bounds, None]))):
+    for low, high in zip([None, *bounds], [*bounds, None]):
         above = F.lit(True) if low is None else F.col("document") > low
-        runs.add(shared.where(above if high is None else above & (F.col("document") <= high)))
-    lost = shared.join(runs.seen(), "line").where("document < keeper")
+        runs.add(held.where(above if high is None else above & (F.col("document") <= high)))
+    shared = written(runs.seen().where(F.col("documents") >= min_documents).select("line", "keeper"), "shared-lines")
+    lost = held.join(shared, "line").where("document < keeper")
     return lost.groupBy("document").agg(F.collect_list("line").alias("dropped"))
 
 

@@ -45,6 +45,14 @@ def test_line_runs_are_merged_in_levels(spark):
     assert seen == {0: 100, 1: 100, **{line: 101 - line for line in range(2, 8)}}
 
 
+def test_line_runs_count_documents_over_all_batches(spark):
+    runs = line_dedup.LineRuns()
+    for batch in range(4):
+        runs.add(spark.createDataFrame([(b"all", 10 * batch), (b"all", 10 * batch + 1), (bytes([batch]), 10 * batch)], "line binary, document long"))
+    seen = {bytes(r["line"]): (r["documents"], r["keeper"]) for r in runs.seen().collect()}
+    assert seen == {b"all": (8, 31), **{bytes([batch]): (1, 10 * batch) for batch in range(4)}}
+
+
 def _print(text: str, n: int) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + n]) for i in range(max(1, len(words) - n + 1))] if words else []
