@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from somnus.llm import byte_bpe, exact_search, graph_search, language, line_dedup, packing, simhash, token_store, toxicity, url_filter
+from somnus.llm import (
+    byte_bpe,
+    divergence,
+    exact_search,
+    graph_search,
+    infill,
+    language,
+    line_dedup,
+    packing,
+    passages,
+    simhash,
+    token_store,
+    toxicity,
+    url_filter,
+)
 from somnus.llm.tables import read
 from somnus.llm.tokenizers_library import definition
 from somnus.session import run_folder
@@ -102,3 +116,22 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 nearest vectors by cosine of every fiftieth vector, found in graphs over all vectors."""
     return graph_search.nearest(read(spark, data_dir, "embeddings"), F.col("id") % 50 == 0, k=5)
+
+
+def repeated_passages_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop words in passages of 50 words or more that a document with a smaller id has as well."""
+    edited = passages.drop_repeated(read(spark, data_dir, "documents").select("doc_id", "text"), window=50)
+    return edited.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange every document to fill in its middle, and restore it: both texts as digests."""
+    arranged = infill.fill_in_middle(read(spark, data_dir, "documents"), seed=1)
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    back = infill.restored(F.col("output"), F.col("form"))
+    return arranged.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"), digest(back).alias("restored_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart the sources of each language are in their words, and the words each one overuses."""
+    return divergence.audit(read(spark, data_dir, "documents"))

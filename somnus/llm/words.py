@@ -8,7 +8,7 @@ the concatenation of a function of its words.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from typing import TypeVar
 
@@ -32,6 +32,20 @@ def worker_memo(make: Callable[..., Memo], *args) -> Memo:
     return make(*args)
 
 
+def text_parts(batch: pa.RecordBatch, column: int, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """A batch's rows in parts of about ``size`` bytes of text each; a longer text is a part of its own.
+
+    Spark fills a batch with up to 64 MB, and work on words takes many times
+    the text's own memory.
+    """
+    before = np.cumsum(np.concatenate([[0], pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()]), dtype=np.int64)
+    at = 0
+    while at < len(batch):
+        to = max(at + 1, int(np.searchsorted(before, before[at] + size, "right")) - 1)
+        yield batch.slice(at, to - at)
+        at = to
+
+
 #: Words whose integers are put in text order at once.
 WORDS_AT_ONCE = 1 << 18
 
