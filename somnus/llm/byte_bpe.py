@@ -20,7 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from somnus.llm.words import WordTable, encode_texts, worker_memo
+from somnus.llm.words import WordTable, encode_texts, text_parts, worker_memo
 
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,14 +40,19 @@ class Memo(dict):
         return found
 
 
+def token_bytes(rank_lines: bytes) -> dict[int, bytes]:
+    """The bytes of each token id."""
+    return {int(r): base64.b64decode(t) for t, r in map(bytes.split, rank_lines.splitlines()) if t}
+
+
 class ByteBpe:
     """Encoder and decoder for the tokens of a rank file (one ``base64 rank`` pair a line)."""
 
     PAIRS = 1_000_000  # memoised pairs before the memo is emptied
 
     def __init__(self, rank_lines: bytes, pattern: str = SPLIT_PATTERN):
-        self.ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, rank_lines.splitlines()) if t}
-        self.tokens = {r: t for t, r in self.ranks.items()}
+        self.tokens = token_bytes(rank_lines)
+        self.ranks = {t: r for r, t in self.tokens.items()}
         self.split = regex.compile(pattern).findall
         # Reversed bytes as Latin-1 characters: a match that ends at a character of the reversed
         # piece starts at that byte of the piece, and the longest match is reported first.
@@ -106,13 +111,10 @@ class ByteBpe:
     def encode(self, text: str) -> list[int]:
         return [i for piece in self.split(text) for i in self.encode_piece(piece.encode("utf-8", "replace"))]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
-def _worker(rank_lines: bytes, pattern: str) -> tuple[ByteBpe, WordTable]:
+def _word_table(rank_lines: bytes, pattern: str) -> WordTable:
     bpe = ByteBpe(rank_lines, pattern)
-    return bpe, WordTable(lambda words: list(map(bpe.encode, words)))
+    return WordTable(lambda words: list(map(bpe.encode, words)))
 
 
 def rank_lines(path: str) -> bytes:
@@ -128,12 +130,13 @@ def encode(documents: DataFrame, ranks: bytes, key: str = "doc_id", text: str =
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, table = worker_memo(_worker, ranks, pattern)
+        table = worker_memo(_word_table, ranks, pattern)
         for batch in batches:
-            ids, starts = encode_texts(batch.column(1), table, space_joins_next=True)
-            flat = ids.astype("<u4", copy=False).tobytes()
-            rows = [flat[a:b] for a, b in zip((4 * starts[:-1]).tolist(), (4 * starts[1:]).tolist())]
-            yield pa.record_batch([batch.column(0), pa.array(rows, pa.binary())], names=[key, "ids"])
+            for part in text_parts(batch, 1):
+                ids, starts = encode_texts(part.column(1), table, space_joins_next=True)
+                flat = ids.astype("<u4", copy=False).tobytes()
+                rows = [flat[a:b] for a, b in zip((4 * starts[:-1]).tolist(), (4 * starts[1:]).tolist())]
+                yield pa.record_batch([part.column(0), pa.array(rows, pa.binary())], names=[key, "ids"])
 
     source = documents.select(key, text)
     return source.mapInArrow(run, f"`{key}` {source.schema[key].dataType.simpleString()}, ids binary")
@@ -143,10 +146,11 @@ def decode(encoded: DataFrame, ranks: bytes, key: str = "doc_id") -> DataFrame:
     """``encoded`` (``key``, ``ids``) with the ``decoded`` bytes of each row; null ids decode to no bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, _ = worker_memo(_worker, ranks, SPLIT_PATTERN)
+        token = worker_memo(token_bytes, ranks).__getitem__
         for batch in batches:
-            texts = [bpe.decode(np.frombuffer(x.as_buffer() or b"", "<u4").tolist()) if x.is_valid else b"" for x in batch.column(1)]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], names=[key, "ids", "decoded"])
+            for part in text_parts(batch, 1):
+                texts = [b"".join(map(token, np.frombuffer(x.as_buffer() or b"", "<u4").tolist())) if x.is_valid else b"" for x in part.column(1)]
+                yield pa.record_batch([*part.columns, pa.array(texts, pa.binary())], names=[key, "ids", "decoded"])
 
     source = encoded.select(key, "ids")
     return source.mapInArrow(run, f"`{key}` {source.schema[key].dataType.simpleString()}, ids binary, decoded binary")

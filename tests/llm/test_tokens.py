@@ -57,6 +57,19 @@ def test_byte_bpe_on_random_letters(bpe, library):
         assert bpe.encode(text) == library.encode_ordinary(text)
 
 
+def test_long_texts_and_rare_words_are_encoded_in_parts(spark, library):
+    draw = random.Random(8)
+    rare = lambda n: " ".join("".join(draw.choices("abcdefgé", k=9)) for _ in range(n))
+    texts = {1: rare(400_000), 2: "short", 3: rare(200_000), 4: None, **{i: rare(50) for i in range(5, 300)}}
+    ranks = byte_bpe.rank_lines(f"{FOLDER}/byte_bpe_multi_50k.tiktoken")
+    rows = byte_bpe.decode(byte_bpe.encode(spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1), ranks), ranks)
+    got = {r["doc_id"]: r for r in rows.collect()}
+    assert got.keys() == texts.keys()
+    for i, text in texts.items():
+        assert np.array_equal(np.frombuffer(got[i]["ids"], "<u4"), library.encode_ordinary(text or ""))
+        assert bytes(got[i]["decoded"]) == (text or "").encode()
+
+
 def test_best_fill_is_as_near_as_any_choice():
     draw = random.Random(2)
     for _ in range(200):
