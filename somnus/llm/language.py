@@ -8,13 +8,13 @@ language. An n-gram that a profile lacks counts as far out of place as can be.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ DOCUMENT = 300
 TEXTS_PER_LANGUAGE = 2_000
 UNKNOWN = "und"
 
-_WORDS = re.compile(r"[^\W\d_]+").findall
+_WORDS = regex.compile(r"\p{L}+").findall
 #: Texts whose n-grams are held at once.
 TEXTS = 256
 
@@ -82,11 +82,13 @@ class LanguageProfiles:
 def learn(texts: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageProfiles:
     """Profiles of all languages in ``lang`` (nulls aside) from about ``TEXTS_PER_LANGUAGE`` texts each.
 
-    The texts are drawn by a hash of the key, so repeated runs agree.
+    The texts are drawn by a hash of the key, or of the text where the key is
+    null, so repeated runs agree. Repeated rows are drawn together.
     """
     known = texts.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text"))
     shares = known.groupBy("lang").agg((TEXTS_PER_LANGUAGE / F.count("*")).alias("share"))  # a row for each language
-    drawn = known.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("key"), F.lit(1 << 31)) / (1 << 31) < F.col("share")).select("lang", "text")
+    draw = F.when(F.col("key").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("key"))
+    drawn = known.join(F.broadcast(shares), "lang").where(F.pmod(draw, F.lit(1 << 31)) / (1 << 31) < F.col("share")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -183,6 +183,6 @@ def test_languages_of_held_out_texts(spark):
     identify = language.identifier(language.learn(rows.where("doc_id < 100")))
     got = rows.where("doc_id >= 100").select("lang", identify("text").alias("found")).collect()
     assert all(r["lang"] == r["found"]["lang_pred"] and 0 < r["found"]["score"] <= 1 for r in got)
-    odd = spark.createDataFrame([(None,), ("",), ("12 !?",)], "text string").select(identify("text").alias("found")).collect()
+    odd = spark.createDataFrame([(None,), ("",), ("12 !?",), ("\u00bd \u00b2 \u2460",)], "text string").select(identify("text").alias("found")).collect()
     assert all(tuple(r["found"]) == ("und", 0.0) for r in odd)
     assert language.learn(rows.where("false")).identify(np.array(language.grams("any text"))) == ("und", 0.0)
