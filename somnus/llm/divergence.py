@@ -31,6 +31,8 @@ SHARD = 1 << 14
 BROADCAST = 32 << 20
 #: Counters a task holds before it passes them on.
 COUNTERS = 1 << 19
+#: Shares that a task compares at once: of all sources, for a part of a shard's terms.
+CELLS = 1 << 16
 #: Shares are counted in billionths.
 SCALE = 1_000_000_000
 #: ASCII letters to lower case, all other ASCII characters to spaces.
@@ -154,7 +156,7 @@ def _source_distances(counts: DataFrame, groups: DataFrame) -> DataFrame:
     those counted there. A part has so few that its table of all sources stays small.
     """
     sources = groups.groupBy("lang").agg(F.count("*").alias("sources"))
-    parts = counts.join(sources, "lang").withColumn("part", F.floor(F.col("slot") / F.greatest(F.lit(1), F.lit(1 << 20) / F.col("sources"))))
+    parts = counts.join(sources, "lang").withColumn("part", F.floor(F.col("slot") / F.greatest(F.lit(1), F.lit(CELLS) / F.col("sources"))))
     absent = parts.select("lang", "shard", "part").distinct().join(groups, "lang").select("lang", "shard", "part", "source", F.lit(-1).alias("slot"), F.col("absent").alias("p"))
     filled = parts.select("lang", "shard", "part", "source", "slot", "p").union(absent)
 

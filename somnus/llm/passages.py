@@ -124,27 +124,25 @@ def single_windows(source: DataFrame, window: int) -> DataFrame:
     return source.mapInArrow(run, f"document {kind}, variant int, start int, anchor bigint, phrase bigint")
 
 
-def referenced(phrases: DataFrame) -> DataFrame:
-    """``phrases`` with the smallest document that has the same one, as ``reference``."""
-    index = phrases.groupBy("anchor", "phrase").agg(F.min("document").alias("reference"))
-    return phrases.join(index, ["anchor", "phrase"])
-
-
 def repeated_spans(documents: DataFrame, window: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``document``, ``variant`` and the ``spans`` (``start``, ``windows``) that a smaller document has as well.
 
     ``variant`` is Spark's hash of the text; it tells texts of one key apart.
+    Indexes are written before they are joined. A small one is then broadcast,
+    and beside a large one adaptive execution splits the rows of a hot phrase.
     """
     source = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("document"), F.hash(text).alias("variant"), F.col(text).alias("text"))
     phrases = written(cut_phrases(source, window), "phrases")
-    common = phrases.groupBy("anchor").agg(F.min("document").alias("least"), F.max("document").alias("most")).where("least < most").select("anchor")
-    parsed = written(referenced(phrases.join(common, "anchor")), "factors")
+    common = written(phrases.groupBy("anchor").agg(F.min("document").alias("least"), F.max("document").alias("most")).where("least < most").select("anchor"), "common-anchors")
+    shared = written(phrases.join(common, "anchor"), "shared-phrases")
+    index = written(shared.groupBy("anchor", "phrase").agg(F.min("document").alias("reference")), "phrase-index")
+    parsed = shared.join(index, ["anchor", "phrase"])
     factors = parsed.where("reference < document").select("document", "variant", "start", "windows")
     # The first document with a phrase may share a part of it with others that have the same anchor.
-    forked = parsed.groupBy("anchor").agg(F.min("phrase").alias("least"), F.max("phrase").alias("most")).where("least < most").select("anchor")
+    forked = written(index.groupBy("anchor").agg(F.count("*").alias("phrases")).where("phrases > 1").select("anchor"), "forked-anchors")
     edges = parsed.where("reference = document").join(forked, "anchor").groupBy("document", "variant").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("phrases"))
     windows = written(single_windows(source.join(edges, ["document", "variant"]), window), "edge-windows")
-    repeated = windows.groupBy("anchor", "phrase").agg(F.min("document").alias("reference"), F.max("document").alias("most")).where("reference < most")
+    repeated = written(windows.groupBy("anchor", "phrase").agg(F.min("document").alias("reference"), F.max("document").alias("most")).where("reference < most").drop("most"), "repeated-windows")
     single = windows.join(repeated, ["anchor", "phrase"]).where("reference < document").select("document", "variant", "start", F.lit(1).alias("windows"))
     return factors.union(single).groupBy("document", "variant").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
 
