@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from somnus.jobs.stages import fingerprint, stage
+from somnus.jobs.stages import bucketed_stage, fingerprint, stage
 from somnus.operators import annotations as ann
-from somnus.operators.ingest import prepare_annotations, prepare_series
-from somnus.session import use_utc
+from somnus.operators.ingest import place_in_recording, prepare_annotations, rank_in_buckets, starts_of_buckets
+from somnus.session import input_bytes, use_utc
 from somnus.sources.io import read_annotations, read_candidates, read_series
 
 
@@ -25,10 +25,6 @@ def raw_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_series(spark, path(data_dir, "train_series"))
 
 
-def raw_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_series(spark, path(data_dir, "test_series"))
-
-
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_annotations(spark, path(data_dir, "train_events"))
 
@@ -37,12 +33,26 @@ def raw_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_candidates(spark, path(data_dir, "candidate_events"))
 
 
-def prepared_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_series(raw_train(spark, data_dir))
+#: Bytes of raw samples for each bucket of the prepared table, and the most buckets it has.
+BUCKET_BYTES, MOST_BUCKETS = 256 << 20, 1 << 16
+
+
+def prepared_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Prepared samples of the raw table ``name``, each with its ``rank`` in its ``step_bucket``.
+
+    Written once for each input, in buckets by recording and step bucket.
+    """
+    raw = path(data_dir, f"{name}_series")
+    buckets = min(MOST_BUCKETS, max(8, input_bytes(spark, raw) // BUCKET_BYTES))
+    keys = ["series_id", "step_bucket"]
+    return bucketed_stage(spark, f"prepared_{name}", fingerprint(raw), lambda: rank_in_buckets(read_series(spark, raw)), keys, [*keys, "step"], buckets)
 
 
-def prepared_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_series(raw_test(spark, data_dir))
+def prepared_samples(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``prepared_rows`` with each row's position in its recording, ``pos``."""
+    rows = prepared_rows(spark, data_dir, name)
+    starts = stage(spark, f"prepared_{name}_starts", fingerprint(path(data_dir, f"{name}_series")), lambda: starts_of_buckets(rows))
+    return place_in_recording(rows, starts)
 
 
 def annotations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from somnus.operators import models as mdl
 from somnus.operators import evaluation as ev
 from somnus.operators.features import compact_bank, rolling_features
 from somnus.operators.ingest import PREPARED_COLUMNS
-from somnus.operators.sampling import bernoulli_sample, hash_sample, stride_global, stride_per_series
+from somnus.operators.sampling import bernoulli_sample, hash_sample, quota_sample, stride_global, stride_per_series
 from somnus.operators.scaling import deviation_table, feature_deviations, scale_global, scale_per_series
 from somnus.schemas import COMPACT_FEATURES, FULL_FEATURES
 from somnus.sources.io import table_exists, write_events_csv, write_table
@@ -58,8 +60,7 @@ def stride_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stride_sample_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 60th feature row of the whole usable table ordered by series and step."""
     src.start(spark)
-    rows = _usable_features(spark, data_dir).select(*FEATURE_ID_COLUMNS, *FULL_FEATURES)
-    return stride_global(rows, STRIDE)
+    return stride_global(_usable_features(spark, data_dir), STRIDE, "pos").select(*FEATURE_ID_COLUMNS, *FULL_FEATURES)
 
 
 def _usable_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,12 +168,17 @@ def sampled_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 # Models -----------------------------------------------------------------------
 
 
+def fit_forest(rows: DataFrame, most_rows: int = mdl.FOREST_ROWS):
+    """A forest fitted to ``rows``, or to ``most_rows`` of them in which every recording has its part."""
+    return mdl.fit(mdl.forest(), quota_sample(rows, most_rows), FOREST_INPUTS)
+
+
 def forest_model(spark: SparkSession, data_dir: str):
     """The fitted forest, saved once per input and loaded afterwards."""
     path = stage_path(spark, "forest_model", _train_fp(data_dir))
     if mdl.is_saved(spark, path):
         return mdl.load_forest(path)
-    model = mdl.fit(mdl.forest(), forest_training_stage(spark, data_dir), FOREST_INPUTS)
+    model = fit_forest(forest_training_stage(spark, data_dir))
     mdl.save(model, path)
     return model
 
@@ -304,28 +310,31 @@ def _unscored(rows: DataFrame) -> DataFrame:
     )
 
 
-def cross_validated_forest(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Forest accuracy per fold with rows, folds by series so no series is on both sides.
+def out_of_fold_stage(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """The forest's training rows, each scored by a forest fitted to the other folds only.
 
-    A fold whose complement has no rows (every recording hashed into it)
-    has no model; its rows are still counted and its accuracy is null.
+    Folds are by series. One whose complement has no rows (every recording
+    hashed into it) has no model, and its rows have no score.
     """
+
+    def build() -> DataFrame:
+        data = mdl.with_folds(forest_training_stage(spark, data_dir), folds)
+        parts = []
+        for k in range(folds):
+            held, train = data.where(F.col("fold") == k), data.where(F.col("fold") != k)
+            if held.isEmpty():
+                continue
+            scored = _unscored(held) if train.isEmpty() else mdl.predict(fit_forest(train), held, FOREST_INPUTS)
+            parts.append(scored.select("fold", "series_id", "step", "asleep", "probability", "prediction"))
+        return reduce(DataFrame.unionByName, parts or [_unscored(data).select("fold", "series_id", "step", "asleep", "probability", "prediction")])
+
+    return stage(spark, f"forest_out_of_{folds}_folds", _train_fp(data_dir), build)
+
+
+def cross_validated_forest(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Forest accuracy per fold with rows; null for a fold without a model."""
     src.start(spark)
-    data = mdl.with_folds(forest_training_stage(spark, data_dir), folds)
-    parts = []
-    for k in range(folds):
-        held = data.where(F.col("fold") == k)
-        train = data.where(F.col("fold") != k)
-        if train.isEmpty():
-            scored_fold = _unscored(held)
-        else:
-            scored_fold = mdl.predict(mdl.fit(mdl.forest(), train, FOREST_INPUTS), held, FOREST_INPUTS)
-        parts.append(scored_fold.select("fold", "series_id", "asleep", "prediction"))
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    scored = scored.checkpoint()
-    return mdl.fold_accuracy(scored).select("fold", "series", "rows", "accuracy")
+    return mdl.fold_accuracy(out_of_fold_stage(spark, data_dir, folds)).select("fold", "series", "rows", "accuracy")
 
 
 def _holdout_model(spark: SparkSession, data_dir: str):
@@ -337,7 +346,7 @@ def _holdout_model(spark: SparkSession, data_dir: str):
     train = data.where("fold != 0")
     if train.isEmpty():
         return data, None
-    model = mdl.fit(mdl.forest(), train, FOREST_INPUTS)
+    model = fit_forest(train)
     mdl.save(model, path)
     return data, model
 

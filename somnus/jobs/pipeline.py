@@ -5,11 +5,13 @@ Each public function is one named job of ``(spark, data_dir)``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from somnus.jobs import inputs as src
-from somnus.jobs.stages import fingerprint, stage, stage_path
+from somnus.jobs.stages import fingerprint, stage
 from somnus.operators import annotations as ann
 from somnus.operators import decoding as dec
 from somnus.operators.features import (
@@ -19,10 +21,12 @@ from somnus.operators.features import (
     rolling_features,
     variation,
 )
-from somnus.operators.ingest import ANNOTATION_COLUMNS, PREPARED_COLUMNS, prepare_annotations, prepare_series
+from somnus.operators.ingest import ANNOTATION_COLUMNS, PREPARED_COLUMNS, prepare_annotations
 from somnus.schemas import FULL_FEATURES, COMPACT_FEATURES, WINDOW_MINUTES
-from somnus.sources.io import read_annotations, write_table
+from somnus.sources.io import read_annotations
 
+#: Steps of a recording (about four months) whose inspection rows are written to one file.
+EXTRACT_STEPS = 1 << 21
 FEATURE_ID_COLUMNS = ["series_id", "step", "timestamp", "hour"]
 
 
@@ -35,23 +39,23 @@ def _fp(data_dir: str, *names: str) -> str:
 
 def prepared_train_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared training samples with positions, written once per input."""
-    return stage(spark, "prepared_train", _fp(data_dir, "train_series"), lambda: src.prepared_train(spark, data_dir))
+    return src.prepared_samples(spark, data_dir, "train")
 
 
 def prepared_test_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage(spark, "prepared_test", _fp(data_dir, "test_series"), lambda: src.prepared_test(spark, data_dir))
+    return src.prepared_samples(spark, data_dir, "test")
 
 
 def prepare_train_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training samples de-duplicated, timestamps in UTC, angle and motion quantised."""
     src.start(spark)
-    return prepared_train_stage(spark, data_dir).select(*PREPARED_COLUMNS)
+    return src.prepared_rows(spark, data_dir, "train").select(*PREPARED_COLUMNS)
 
 
 def prepare_test_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test samples prepared exactly like training samples, for inference."""
     src.start(spark)
-    return prepared_test_stage(spark, data_dir).select(*PREPARED_COLUMNS)
+    return src.prepared_rows(spark, data_dir, "test").select(*PREPARED_COLUMNS)
 
 
 def prepare_annotations_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,20 +331,25 @@ def export_detected_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def inspection_extract(spark: SparkSession, data_dir: str, series_ids: list[str] | None = None) -> DataFrame:
     """All annotated samples plus every 10th other sample, compact features, time order.
 
-    ``series_ids`` defaults to every usable series. One extract per series is
-    written, partitioned by series.
+    ``series_ids`` defaults to every usable series. One folder per series is
+    written, with one file for each range of ``EXTRACT_STEPS`` steps, and the
+    result is read from there.
     """
     from somnus.operators.sampling import inspection_rows
 
     src.start(spark)
-    chosen = (
-        spark.createDataFrame([(s,) for s in series_ids], "series_id string")
-        if series_ids is not None
-        else src.usable_ids(spark, data_dir)
-    )
-    feats = compact_features_stage(spark, data_dir).join(chosen, "series_id", "left_semi")
-    extract = inspection_rows(feats, src.annotations(spark, data_dir), COMPACT_FEATURES)
-    target = stage_path(spark, "inspection_extract", _fp(data_dir, "train_series", "train_events"))
-    # partitionBy gives one folder per recording; no shuffle puts a recording in one task.
-    write_table(extract, target, ["series_id"])
-    return extract.orderBy("series_id", "timestamp", "step")
+
+    def build() -> DataFrame:
+        chosen = src.usable_ids(spark, data_dir)
+        if series_ids is not None:
+            chosen = spark.createDataFrame([(s,) for s in series_ids], "series_id string").distinct()
+        feats = compact_features_stage(spark, data_dir).join(chosen, "series_id", "left_semi")
+        rows = inspection_rows(feats, src.annotations(spark, data_dir), COMPACT_FEATURES)
+        # The folder's name is a copy: ids that look like numbers would be read back as such.
+        return rows.withColumn("series", F.col("series_id")).repartition("series_id", F.floor(F.col("step") / EXTRACT_STEPS))
+
+    fp = _fp(data_dir, "train_series", "train_events")
+    if series_ids is not None:
+        fp += "-" + hashlib.sha1("\n".join(sorted(set(series_ids))).encode()).hexdigest()[:12]
+    extract = stage(spark, "inspection_extract", fp, build, ["series"])
+    return extract.drop("series").orderBy("series_id", "timestamp", "step")

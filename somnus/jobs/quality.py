@@ -121,7 +121,7 @@ def detected_vs_annotated_nights(spark: SparkSession, data_dir: str) -> DataFram
 def nonwear_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half an hour or more without motion at one arm angle: the device was not worn."""
     src.start(spark)
-    return aud.motionless_periods(prepared_train_stage(spark, data_dir))
+    return aud.motionless_periods(src.prepared_rows(spark, data_dir, "train"))
 
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from somnus import __version__
 from somnus.session import input_fingerprint, stage_folder
-from somnus.sources.io import read_table, table_exists, write_table
+from somnus.sources.io import read_bucketed, read_table, table_exists, write_bucketed, write_table
 
 
 def fingerprint(*paths: str) -> str:
@@ -36,5 +36,13 @@ def stage(
     return read_table(spark, path)
 
 
+def bucketed_stage(spark: SparkSession, name: str, fp: str, build: Callable[[], DataFrame], keys: list[str], sort: list[str], buckets: int) -> DataFrame:
+    """Like ``stage``, for a large table that later jobs join, group or rank by ``keys``."""
+    path, table = stage_folder(spark, name, fp), f"somnus_{name}_{fp}".replace("-", "_")
+    if not table_exists(spark, path):
+        write_bucketed(build(), path, table, keys, sort, buckets)
+    return read_bucketed(spark, path, table, keys, sort, buckets)
+
+
 def stage_path(spark: SparkSession, name: str, fp: str) -> str:
     return stage_folder(spark, name, fp)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from somnus.plans.ordered import BUCKET_STEPS, add_positions, bucket_of
+from somnus.plans.ordered import BUCKET_STEPS, add_positions, bucket_of, totals_upto
 
 
 def kind_counts(annotations: DataFrame) -> DataFrame:
@@ -245,6 +245,26 @@ def interval_durations(intervals: DataFrame, annotations: DataFrame) -> DataFram
     )
 
 
+def interval_confidence(intervals: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per interval: ``scored`` rows from onset to wakeup and their mean ``probability``, null without any.
+
+    Both come from running totals at the interval's ends, so rows in several
+    overlapping intervals count in each. Probabilities are added in billionths:
+    sums are exact and don't depend on the order.
+    """
+    rows = scored.select("series_id", "step", F.round(F.col("probability") * 1e9).cast("long").alias("billionths"), F.lit(1).alias("rows"), F.col("probability").isNotNull().cast("int").alias("known"))
+    ends = intervals.where("onset <= wakeup")
+    points = ends.select("series_id", F.explode(F.array(F.col("onset") - 1, "wakeup")).alias("step"))
+    values = ["billionths", "rows", "known"]
+    totals = totals_upto(points, rows, values).checkpoint()
+    at = lambda name, side: totals.select("series_id", F.col("step").alias(name), *[F.col(v).alias(f"{side}_{v}") for v in values])
+    found = intervals.withColumn("before", F.when(F.col("onset") <= F.col("wakeup"), F.col("onset") - 1))
+    found = found.join(at("before", "low"), ["series_id", "before"], "left").join(at("wakeup", "high"), ["series_id", "wakeup"], "left")
+    inside = {v: F.when(F.col("before").isNotNull(), F.col(f"high_{v}") - F.col(f"low_{v}")).otherwise(0) for v in values}
+    mean = F.when(inside["known"] > 0, inside["billionths"] / inside["known"] / 1e9)
+    return found.select("series_id", "interval", "onset", "wakeup", inside["rows"].cast("long").alias("rows"), mean.alias("mean_probability"))
+
+
 def label_balance(labels: DataFrame) -> DataFrame:
     """Per series: samples, asleep samples and their share."""
     return labels.groupBy("series_id").agg(

@@ -124,8 +124,9 @@ def motionless_periods(prepared: DataFrame, least: int = 360, bucket_width: int
     per (recording, step bucket). Those at the edges of a bucket, at most two
     for each, are then joined with their neighbours.
     """
-    rows = prepared.where("anglez IS NOT NULL AND enmo IS NOT NULL").select("series_id", "step", "anglez", (F.col("enmo") == 0).alias("still"))
-    rows = rows.withColumn("bucket", bucket_of("step", bucket_width))
+    # Prepared tables are stored by their own step buckets: ranking in these needs no shuffle.
+    bucket = F.col("step_bucket") if "step_bucket" in prepared.columns else bucket_of("step", bucket_width)
+    rows = prepared.where("anglez IS NOT NULL AND enmo IS NOT NULL").select("series_id", bucket.alias("bucket"), "step", "anglez", (F.col("enmo") == 0).alias("still"))
     w = Window.partitionBy("series_id", "bucket").orderBy("step")
     before = F.lag(F.struct("still", "anglez")).over(w)
     goes_on = F.col("still") & F.coalesce(before["still"] & (before["anglez"] == F.col("anglez")), F.lit(False))

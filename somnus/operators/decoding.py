@@ -53,17 +53,24 @@ def standin_frame(prepared: DataFrame, minutes: int = 5, chunk_rows: int = CHUNK
 
 
 def rechunk_scores(scored: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Chunk per-row model output (with ``pos``) for decoding: one-row halo."""
-    return chunk_with_halo(scored, "pos", chunk_rows, 1).withColumn("_units", F.col("probability"))
+    """Chunk per-row model output (with ``pos``) for decoding: one-row halo.
+
+    The shuffle splits recordings that an earlier join has put into one task each.
+    """
+    return chunk_with_halo(scored, "pos", chunk_rows, 1).withColumn("_units", F.col("probability")).repartition("series_id", "_chunk")
 
 
-def transitions(frame: DataFrame) -> DataFrame:
+def transitions(frame: DataFrame, thresholds: list[float] | None = None) -> DataFrame:
     """Transition rows of a chunked scored frame, with running score sums.
 
     Returns owned rows where the prediction changes: series_id, step, pos,
     event, ``_chunk``, ``_cum`` (recording-wide running sum of ``_units``
     through the row) and ``_units``.
 
+    With ``thresholds`` a row is asleep when its probability exceeds the
+    threshold, and each threshold has its own transitions. ``series_id`` is then
+    a struct of ``threshold`` and ``series_id``.
+
     The frame is read once: one window pass marks transitions and the last
     owned row of every chunk, which carries the chunk's total. Only those
     rows, a small fraction, are kept and checkpointed; chunk offsets and the
@@ -74,15 +81,24 @@ def transitions(frame: DataFrame) -> DataFrame:
     own_units = F.when(F.col("_own"), F.col("_units")).otherwise(F.lit(0))
     framed = frame.withColumns(
         {
-            "_prev": F.lag("prediction").over(w),
+            "_prev": F.lag("probability" if thresholds else "prediction").over(w),
             "_cum_own": F.sum(own_units).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
             "_chunk_total": F.sum(own_units).over(whole),
             "_last_pos": F.max(F.when(F.col("_own"), F.col("pos"))).over(whole),
         }
     )
-    change = (F.col("pos") > 0) & (F.col("prediction") != F.col("_prev"))
+    now, levels = ("probability", thresholds) if thresholds else ("prediction", [0.0])
+    changes = [
+        F.when(
+            (F.col("pos") > 0) & ((F.col(now) > t) != (F.col("_prev") > t)),
+            F.struct(F.lit(t).alias("threshold"), F.when(F.col(now) > t, "onset").otherwise("wakeup").alias("event")),
+        )
+        for t in levels
+    ]
+    changes = F.filter(F.array(*changes), lambda c: c.isNotNull())
     marked = (
-        framed.where(F.col("_own") & (change | (F.col("pos") == F.col("_last_pos"))))
+        framed.withColumn("_changes", changes)
+        .where(F.col("_own") & ((F.size("_changes") > 0) | (F.col("pos") == F.col("_last_pos"))))
         .select(
             "series_id",
             "step",
@@ -91,20 +107,19 @@ def transitions(frame: DataFrame) -> DataFrame:
             "_units",
             "_cum_own",
             "_chunk_total",
-            change.alias("_change"),
-            F.when(F.col("prediction") == 1, F.lit("onset")).otherwise(F.lit("wakeup")).alias("event"),
+            "_changes",
         )
         .checkpoint()
     )
-    totals = marked.where(F.col("pos") == F.col("pos")).groupBy("series_id", "_chunk").agg(
-        F.max("_chunk_total").alias("_units")
-    )
+    totals = marked.groupBy("series_id", "_chunk").agg(F.max("_chunk_total").alias("_units"))
     offsets = prefix_over_chunks(totals, "_units")
-    return marked.where("_change").join(offsets, ["series_id", "_chunk"]).select(
-        "series_id",
+    each = marked.withColumn("_change", F.explode("_changes"))
+    series = F.struct("_change.threshold", "series_id").alias("series_id") if thresholds else "series_id"
+    return each.join(offsets, ["series_id", "_chunk"]).select(
+        series,
         "step",
         "pos",
-        "event",
+        "_change.event",
         "_chunk",
         (F.col("_cum_own") + F.col("_chunk_offset")).alias("_cum"),
         "_units",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from somnus.functions.columns import (
@@ -12,7 +12,7 @@ from somnus.functions.columns import (
     quantize_angle,
     quantize_motion,
 )
-from somnus.plans.ordered import BUCKET_STEPS, add_positions
+from somnus.plans.ordered import BUCKET_STEPS, add_positions, bucket_of, bucket_starts
 
 PREPARED_COLUMNS = [
     "series_id",
@@ -67,6 +67,29 @@ def prepare_series(raw: DataFrame, bucket_width: int = BUCKET_STEPS) -> DataFram
     return add_positions(parse_series(raw), "series_id", "step", "pos", bucket_width, dedup=True)
 
 
+def rank_in_buckets(raw: DataFrame, bucket_width: int = BUCKET_STEPS) -> DataFrame:
+    """One parsed row per distinct (series_id, step), with its ``step_bucket`` and its 0-based ``rank`` in it.
+
+    The raw samples are read and shuffled once, by recording and step bucket.
+    """
+    rows = parse_series(raw).withColumn("step_bucket", bucket_of("step", bucket_width))
+    w = Window.partitionBy("series_id", "step_bucket").orderBy("step")
+    ranked = rows.withColumn("rank", F.dense_rank().over(w) - 1).withColumn("_first", F.rank().over(w) == F.row_number().over(w))
+    return ranked.where("_first").drop("_first")
+
+
+def starts_of_buckets(ranked: DataFrame) -> DataFrame:
+    """``series_id``, ``step_bucket`` and ``start``: the recording's rows before the bucket. One row for each bucket."""
+    sizes = ranked.groupBy("series_id", "step_bucket").agg((F.max("rank") + 1).alias("rows"))
+    return bucket_starts(sizes, "series_id", "step_bucket", "rows", "start")
+
+
+def place_in_recording(ranked: DataFrame, starts: DataFrame) -> DataFrame:
+    """``ranked`` with ``pos``, the 0-based row position within the recording, instead of ``rank``."""
+    placed = ranked.join(starts, ["series_id", "step_bucket"])
+    return placed.withColumn("pos", F.col("start") + F.col("rank")).drop("start", "rank")
+
+
 def prepare_annotations(raw: DataFrame) -> DataFrame:
     """One row per (series_id, night, normalised event), timestamps parsed.
 

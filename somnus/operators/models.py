@@ -27,6 +27,8 @@ from somnus.sources.io import table_exists
 FOREST_TREES = 500
 FOREST_MIN_LEAF = 25
 FOREST_MAX_DEPTH = 16
+# Training rows of a forest at most. Beyond that, long recordings are thinned to a common quota.
+FOREST_ROWS = 20_000_000
 # Boosted settings: 100 rounds at learning rate 0.07649523437092402, trees of
 # at most 204 leaves (depth 7 gives at most 128), seed 42.
 BOOSTED_ROUNDS = 100

@@ -17,9 +17,12 @@ def stride_per_series(df: DataFrame, every: int = 60, pos: str = "pos") -> DataF
     return df.where(F.col(pos) % every == 0)
 
 
-def stride_global(df: DataFrame, every: int = 60) -> DataFrame:
-    """Keep rows 0, every, ... of the whole table ordered by series_id, then step."""
-    numbered = dense_row_ids(df, "series_id", "step", "_row")
+def stride_global(df: DataFrame, every: int = 60, pos: str | None = None) -> DataFrame:
+    """Keep rows 0, every, ... of the whole table ordered by series_id, then step.
+
+    ``pos`` may name each row's position within its recording, from ingest.
+    """
+    numbered = dense_row_ids(df, "series_id", "step", "_row", pos=pos)
     return numbered.where(F.col("_row") % every == 0).drop("_row")
 
 
@@ -56,6 +59,39 @@ def hash_sample(df: DataFrame, n: int = 1_000_000, seed: int = 42) -> DataFrame:
     return below.unionByName(edge).drop("_key", "_bin")
 
 
+def _common_quota(sizes: DataFrame, limit: int) -> int:
+    """The largest quota, at least 1, with which ``sizes`` cut to it add up to ``limit`` rows or fewer."""
+    low, high = 1, limit
+    while low < high:
+        tried = sorted({low + -(-(high - low) * i // 32) for i in range(1, 33)})
+        totals = sizes.agg(*[F.sum(F.least("_size", F.lit(q))) for q in tried]).first()
+        fits = [q for q, total in zip(tried, totals) if total <= limit]
+        low, high = max([low, *fits]), min([high, *(q - 1 for q in tried if q not in fits)])
+    return low
+
+
+def quota_sample(df: DataFrame, limit: int, key: str = "series_id", order: str = "step") -> DataFrame:
+    """``df`` if it has at most ``limit`` rows, else exactly ``limit`` rows with a common quota for each ``key``.
+
+    A key with fewer rows than the quota keeps them all. Of others, rows at
+    even distances are taken, so every part of a long recording is represented.
+    With more keys than ``limit``, each keeps one row.
+    """
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_size")).checkpoint()
+    total, keys = sizes.agg(F.sum("_size"), F.count(F.lit(1))).first()
+    if (total or 0) <= limit:
+        return df
+    quota = _common_quota(sizes, limit)
+    cut = sizes.where(F.col("_size") > quota)
+    spare = max(0, limit - sizes.agg(F.sum(F.least("_size", F.lit(quota)))).first()[0])
+    one_more = hash_sample(cut.select(F.col(key).alias("series_id"), F.lit(0).alias("step")), spare) if spare else cut.select(F.col(key).alias("series_id")).where("false")
+    quotas = cut.join(one_more.select(F.col("series_id").alias(key), F.lit(1).alias("_more")), key, "left")
+    quotas = quotas.select(key, "_size", (F.lit(quota) + F.coalesce("_more", F.lit(0))).alias("_quota")).checkpoint()
+    rows = add_positions(df.join(quotas.select(key), key, "left_semi"), key, order, "_row").join(quotas, key)
+    kept = rows.where("(_row + 1) * _quota div _size > _row * _quota div _size")
+    return df.join(quotas.select(key), key, "left_anti").unionByName(kept.select(*df.columns))
+
+
 def bernoulli_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Keep each row independently with probability ``fraction``, repeatably.
 

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from somnus.plans.ordered import BUCKET_STEPS, bucket_of
+from somnus.plans.ordered import bucket_of
 
-PARTS = 64
+#: Steps of a recording (about 120 days) that are scaled in one part.
+PART_STEPS = 1 << 21
 
 
 def _scaled(c: str, s: str | F.Column) -> F.Column:
@@ -30,14 +31,20 @@ def feature_deviations(df: DataFrame, features: list[str], by: list[str] | None
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
 
 
-def scale_per_series(df: DataFrame, features: list[str], key: str = "series_id") -> DataFrame:
+def deviations_by_part(df: DataFrame, features: list[str], key: str = "series_id", part_steps: int = PART_STEPS) -> DataFrame:
+    """Each recording's deviations, once for every ``_part`` of ``part_steps`` steps it spans: one for all but long ones."""
+    steps = F.sequence(F.min(bucket_of("step", part_steps)), F.max(bucket_of("step", part_steps)))
+    found = df.groupBy(key).agg(steps.alias("_parts"), *[F.stddev_samp(f).alias(f"_sd_{f}") for f in features])
+    return found.withColumn("_part", F.explode("_parts")).drop("_parts")
+
+
+def scale_per_series(df: DataFrame, features: list[str], key: str = "series_id", part_steps: int = PART_STEPS) -> DataFrame:
     """Divide each feature by its deviation over the rows of the same recording.
 
-    A recording's rows are joined in ``PARTS`` parts by their step, each with
-    its own copy of the deviations, so a long recording isn't joined in one task.
+    A long recording's rows are joined in several parts, so not in one task.
     """
-    sd = feature_deviations(df, features, [key]).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
-    joined = df.withColumn("_part", F.pmod(bucket_of("step", BUCKET_STEPS), F.lit(PARTS)).cast("int")).join(sd, [key, "_part"])
+    sd = deviations_by_part(df, features, key, part_steps)
+    joined = df.withColumn("_part", bucket_of("step", part_steps)).join(sd, [key, "_part"])
     others = [c for c in df.columns if c not in features]
     return joined.select(*others, *[_scaled(f, f"_sd_{f}") for f in features]).select(*df.columns)
 

@@ -32,6 +32,41 @@ def bucket_of(order_col: str, width: int):
     return F.floor(F.col(order_col) / F.lit(width)).cast("long")
 
 
+def bucket_starts(counts: DataFrame, keys: str | list[str], bucket: str, rows: str, out: str) -> DataFrame:
+    """Per (keys, bucket): the sum of ``rows`` over all earlier buckets of the same keys."""
+    keys = [keys] if isinstance(keys, str) else keys
+    before = F.sum(rows).over(Window.partitionBy(*keys).orderBy(bucket).rowsBetween(_UNBOUNDED, -1))
+    return counts.select(*keys, bucket, F.coalesce(before, F.lit(0)).alias(out))
+
+
+def totals_upto(points: DataFrame, rows: DataFrame, values: list[str], key: str = "series_id", order: str = "step", bucket_width: int = BUCKET_STEPS) -> DataFrame:
+    """For each distinct (key, order) in ``points``: sums of ``values`` over the key's ``rows`` up to there, itself included."""
+    none = [F.lit(0).cast("long").alias(v) for v in values]
+    both = rows.select(key, order, *[F.col(v).cast("long").alias(v) for v in values], F.lit(False).alias("_point"))
+    both = both.unionByName(points.select(key, order).distinct().select(key, order, *none, F.lit(True).alias("_point")))
+    both = both.withColumn("_bucket", bucket_of(order, bucket_width))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(_UNBOUNDED, -1)
+    starts = both.groupBy(key, "_bucket").agg(*[F.sum(v).alias(v) for v in values])
+    starts = starts.select(key, "_bucket", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_{v}") for v in values])
+    upto = Window.partitionBy(key, "_bucket").orderBy(order, "_point").rowsBetween(_UNBOUNDED, Window.currentRow)
+    inside = both.select(key, order, "_bucket", "_point", *[F.sum(v).over(upto).alias(v) for v in values]).where("_point")
+    return inside.join(starts, [key, "_bucket"]).select(key, order, *[(F.col(v) + F.col(f"_{v}")).alias(v) for v in values])
+
+
+def rows_before(counts: DataFrame, order: list[str], rows: str, out: str) -> DataFrame:
+    """``order`` columns and ``out``: the sum of ``rows`` over all rows of ``counts`` that sort before, in the whole table.
+
+    ``counts`` is cut into ranges, which are written, so that only one number
+    for each range is summed in a single task.
+    """
+    ranges = counts.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    totals = ranges.groupBy("_range").agg(F.sum(rows).alias("_total"))
+    earlier = totals.select("_range", F.sum("_total").over(Window.orderBy("_range").rowsBetween(_UNBOUNDED, -1)).alias("_earlier"))
+    inside = F.sum(rows).over(Window.partitionBy("_range").orderBy(*order).rowsBetween(_UNBOUNDED, -1))
+    placed = ranges.withColumn("_inside", inside).join(earlier, "_range")
+    return placed.select(*order, (F.coalesce("_inside", F.lit(0)) + F.coalesce("_earlier", F.lit(0))).alias(out))
+
+
 def add_positions(
     df: DataFrame,
     key: str | list[str] = "series_id",
@@ -64,14 +99,7 @@ def add_positions(
         counts = df.withColumn(b, bucket_of(order, bucket_width)).groupBy(*keys, b).agg(
             F.count(F.lit(1)).alias("_n")
         )
-    offsets = counts.select(
-        *keys,
-        b,
-        F.coalesce(
-            F.sum("_n").over(Window.partitionBy(*keys).orderBy(b).rowsBetween(_UNBOUNDED, -1)),
-            F.lit(0),
-        ).alias("_off"),
-    )
+    offsets = bucket_starts(counts, keys, b, "_n", "_off")
     return (
         rows.join(offsets, [*keys, b])
         .withColumn(pos, (F.col("_off") + F.col("_brank") - 1).cast("long"))
@@ -177,23 +205,21 @@ def dense_row_ids(
     order: str = "step",
     out: str = "row_id",
     bucket_width: int = BUCKET_STEPS,
+    pos: str | None = None,
 ) -> DataFrame:
     """Number all rows 0, 1, 2, ... ordered by ``key``, then ``order``.
 
-    (key, order) must be unique. Positions within a key come from
-    ``add_positions``; the offset of a key is the row count of all keys sorted
-    before it, from a table with one row per key.
+    (key, order) must be unique. Rows are ranked in buckets of ``order``, and a
+    table with one row per (key, bucket) has the number of rows before each
+    bucket, those of all earlier keys included. Where ``pos`` names the row
+    positions within the key, without gaps, nothing is ranked.
     """
-    positioned = add_positions(df, key, order, "_pos_in_key", bucket_width)
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        key,
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy(key).rowsBetween(_UNBOUNDED, -1)), F.lit(0)
-        ).alias("_key_off"),
-    )
-    return (
-        positioned.join(offsets, key)
-        .withColumn(out, (F.col("_key_off") + F.col("_pos_in_key")).cast("long"))
-        .drop("_key_off", "_pos_in_key")
-    )
+    b = "_bucket"
+    rows = df.withColumn(b, bucket_of(pos or order, bucket_width))
+    starts = rows_before(rows.groupBy(key, b).agg(F.count(F.lit(1)).alias("_n")), [key, b], "_n", "_before")
+    if pos:
+        rank = F.col(pos) - F.col(b) * bucket_width
+    else:
+        rows = rows.repartition(key, b).withColumn("_rank", F.row_number().over(Window.partitionBy(key, b).orderBy(order)) - 1)
+        rank = F.col("_rank")
+    return rows.join(starts, [key, b]).withColumn(out, (F.col("_before") + rank).cast("long")).select(*df.columns, out)

@@ -81,6 +81,12 @@ def input_fingerprint(*paths: str) -> str:
     return h.hexdigest()[:16]
 
 
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path``, in any store that Spark reads."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job that keeps nothing between runs."""
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"

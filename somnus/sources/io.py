@@ -82,6 +82,24 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def write_bucketed(df: DataFrame, path: str, table: str, keys: list[str], sort: list[str], buckets: int) -> None:
+    """Write a Parquet table in ``buckets`` by the hash of ``keys``, one sorted file each.
+
+    Joins, groupings and windows over ``keys`` then read it without a shuffle.
+    """
+    w = df.repartition(buckets, *keys).write.mode("overwrite").format("parquet").option("path", path)
+    w.bucketBy(buckets, *keys).sortBy(*sort).saveAsTable(table)
+
+
+def read_bucketed(spark: SparkSession, path: str, table: str, keys: list[str], sort: list[str], buckets: int) -> DataFrame:
+    """A table written by ``write_bucketed``, in this session or an earlier one that had its own catalog."""
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+        clustered = f"CLUSTERED BY ({', '.join(keys)}) SORTED BY ({', '.join(sort)}) INTO {buckets} BUCKETS"
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet OPTIONS (path '{path}') {clustered}")
+    return spark.table(table)
+
+
 def write_events_csv(events: DataFrame, path: str) -> None:
     """Write detected events as a headed CSV folder, no index column.
 

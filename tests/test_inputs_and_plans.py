@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from somnus.functions.columns import normalise_event, parse_local_timestamp
-from somnus.jobs import modelling
-from somnus.operators import models
+from somnus.jobs import inputs, modelling, pipeline
+from somnus.operators import ingest, models, sampling, scaling
 from somnus.operators.features import Rolling, rolling_features
-from somnus.plans.ordered import add_positions
+from somnus.plans.ordered import add_positions, dense_row_ids
 from somnus.session import run_folder
-from somnus.sources.io import read_annotations
+from somnus.sources.io import read_annotations, read_bucketed, write_bucketed
 
 
 def test_timestamps_are_read_by_their_own_offset(spark):
@@ -72,3 +74,64 @@ def test_tuning_without_a_second_fold(spark, small_dir):
     found = modelling.tune_boosted_trees(spark, small_dir).toPandas()
     assert len(found) == 4 and found.iloc[0]["rounds"] == 100 and found.iloc[0]["max_depth"] == 7
     assert found["cv_accuracy"].dropna().between(0, 1).all()
+
+
+def _plan(table) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_prepared_samples_are_read_without_a_shuffle(spark, small_dir):
+    stored = inputs.prepared_rows(spark, small_dir, "train")
+    assert stored.count() == inputs.raw_train(spark, small_dir).select("series_id", "step").distinct().count()
+    rank = F.row_number().over(Window.partitionBy("series_id", "step_bucket").orderBy("step"))
+    assert "Exchange" not in _plan(stored.withColumn("again", rank))
+    assert stored.withColumn("again", rank).where("again != rank + 1").isEmpty()
+    raw = ingest.rank_in_buckets(inputs.raw_train(spark, small_dir))
+    assert _plan(raw).count("FileScan") == 1
+
+
+def test_a_stored_table_is_found_without_its_catalog_entry(spark):
+    path = run_folder(spark, "bucket-test")
+    rows = spark.range(100).select((F.col("id") % 7).alias("a"), "id")
+    write_bucketed(rows, path, "somnus_bucket_test", ["a"], ["id"], 4)
+    spark.sql("DROP TABLE somnus_bucket_test")
+    back = read_bucketed(spark, path, "somnus_bucket_test", ["a"], ["id"], 4)
+    assert "Exchange" not in _plan(back.groupBy("a").count())
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_global_numbering_never_joins_by_recording_alone(spark):
+    rows = spark.range(500).select(F.when(F.col("id") < 300, "b").otherwise(F.concat(F.lit("a"), F.col("id") % 9)).alias("series_id"), (F.col("id") * 3).alias("step"))
+    positioned = add_positions(rows, bucket_width=64)
+    want = {(r["series_id"], r["step"]): i for i, r in enumerate(rows.orderBy("series_id", "step").collect())}
+    for numbered in (dense_row_ids(rows, bucket_width=64), dense_row_ids(positioned, bucket_width=16, pos="pos")):
+        assert {(r["series_id"], r["step"]): r["row_id"] for r in numbered.collect()} == want
+        joins = [line for line in _plan(numbered).splitlines() if "Join" in line]
+        assert joins and all("_bucket" in line or "_range" in line for line in joins)
+
+
+def test_only_long_recordings_have_their_deviations_twice(spark):
+    rows = spark.range(100).select(F.when(F.col("id") < 90, "long").otherwise("short").alias("series_id"), F.col("id").alias("step"), (F.col("id") % 10).alias("x"))
+    found = scaling.deviations_by_part(rows, ["x"], part_steps=50)
+    assert {r["series_id"]: r["count"] for r in found.groupBy("series_id").count().collect()} == {"long": 2, "short": 1}
+    assert scaling.scale_per_series(rows, ["x"], part_steps=50).count() == 100
+
+
+@pytest.mark.parametrize("limit", [7, 10, 50, 121, 200])
+def test_every_recording_has_its_part_in_a_bounded_sample(spark, limit):
+    sizes = {"a": 1, "b": 5, "c": 40, "d": 41, "e": 33, "f": 2}
+    rows = spark.createDataFrame([(s, 3 * i, "x") for s, n in sizes.items() for i in range(n)], "series_id string, step long, other string")
+    got = sampling.quota_sample(rows, limit).toPandas()
+    assert len(got) == min(limit, 122) and not got.duplicated().any()
+    kept = got.groupby("series_id").size().to_dict()
+    assert kept.keys() == sizes.keys()
+    quota = max(kept.values())
+    assert all(n in (quota, quota - 1) or n == sizes[s] for s, n in kept.items())
+
+
+def test_the_extract_has_a_file_for_each_range(spark, small_dir, monkeypatch):
+    rows = pipeline.inspection_extract(spark, small_dir)
+    files = rows.select(F.input_file_name().alias("file"), "series_id", F.floor(F.col("step") / pipeline.EXTRACT_STEPS)).distinct()
+    assert files.count() == files.select("file").distinct().count()
+    one = rows.first()["series_id"]
+    assert [r[0] for r in pipeline.inspection_extract(spark, small_dir, [one]).select("series_id").distinct().collect()] == [one]
