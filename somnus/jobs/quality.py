@@ -13,14 +13,16 @@ from somnus.operators import evaluation as ev
 from somnus.sources.io import table_exists, write_table
 
 
-def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.validate_submissions(src.raw_candidates(spark, data_dir), src.raw_train(spark, data_dir))
+def checked_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct rows of all candidate event files, each with ``ok`` or the reason for its rejection; written once."""
+    build = lambda: ev.validate_submissions(src.raw_candidates(spark, data_dir), src.raw_train(spark, data_dir))
+    return stage(spark, "candidates_checked", _fp(data_dir, "candidate_events", "train_series"), build)
 
 
 def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct candidate row with ok and its rejection reason; rejects quarantined."""
     src.start(spark)
-    checked = stage(spark, "candidates_checked", _fp(data_dir, "candidate_events", "train_series"), lambda: _checked(spark, data_dir))
+    checked = checked_candidates(spark, data_dir)
     quarantine = stage_path(spark, "candidates_quarantine", _fp(data_dir, "candidate_events", "train_series"))
     if not table_exists(spark, quarantine):
         write_table(checked.where("NOT ok"), quarantine)
@@ -29,7 +31,7 @@ def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _detections(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     truth = src.truth(spark, data_dir).select("series_id", "event", "step")
-    checked = stage(spark, "candidates_checked", _fp(data_dir, "candidate_events", "train_series"), lambda: _checked(spark, data_dir))
+    checked = checked_candidates(spark, data_dir)
     return ev.valid_detections(checked, truth), truth
 
 
@@ -70,7 +72,7 @@ def submission_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     src.start(spark)
     ap = ev.mean_ap(_ap_table(spark, data_dir))
-    checked = stage(spark, "candidates_checked", _fp(data_dir, "candidate_events", "train_series"), lambda: _checked(spark, data_dir))
+    checked = checked_candidates(spark, data_dir)
     counts = checked.groupBy("submission_id").agg(
         F.count(F.when(F.col("ok"), 1)).alias("valid_rows"), F.count(F.when(~F.col("ok"), 1)).alias("rejected_rows")
     )
@@ -89,7 +91,7 @@ def nearest_truth_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid detection: distance to the nearest annotated event of its kind."""
     src.start(spark)
     truth = src.truth(spark, data_dir).select("series_id", "event", "step")
-    checked = stage(spark, "candidates_checked", _fp(data_dir, "candidate_events", "train_series"), lambda: _checked(spark, data_dir))
+    checked = checked_candidates(spark, data_dir)
     det = checked.where("ok").select("row_id", "submission_id", "series_id", "event", "step")
     return ev.nearest_truth(det, truth).select(
         "row_id", "submission_id", "series_id", "event", "step", "distance", "within_360"
@@ -113,7 +115,7 @@ def candidate_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame
 def detected_vs_annotated_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per submission, recording and night: annotated and nearest detected steps and their differences."""
     src.start(spark)
-    checked = stage(spark, "candidates_checked", _fp(data_dir, "candidate_events", "train_series"), lambda: _checked(spark, data_dir))
+    checked = checked_candidates(spark, data_dir)
     submissions = src.raw_candidates(spark, data_dir).select("submission_id").distinct()
     return ev.compare_nights(src.annotations(spark, data_dir), checked.where("ok"), submissions)
 

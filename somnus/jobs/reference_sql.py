@@ -292,6 +292,15 @@ _USABLE_FEATURES = (
     "WITH f AS (" + TRAIN_FEATURE_BANK + "), u AS (" + _with(_ANNOTATIONS, _VALIDATION, _USABLE)
     + "SELECT * FROM usable) "
 )
+_MOMENTS = " UNION ALL ".join(
+    "SELECT {by}'%s' AS feature, count(%s) AS samples, avg(%s) AS mean, stddev_samp(%s) AS std FROM {rows}{group}" % ((f,) * 4) for f in _FULL_ORDER
+)
+FEATURE_DRIFT = (
+    _USABLE_FEATURES + ", t AS (" + TEST_FEATURE_BANK + "), k AS (SELECT * FROM f WHERE series_id IN (SELECT series_id FROM u)), "
+    + "own AS (" + _MOMENTS.format(by="series_id, ", rows="t", group=" GROUP BY series_id") + "), usual AS (" + _MOMENTS.format(by="", rows="k", group="") + ") "
+    + """SELECT series_id, feature, own.samples, own.mean, own.std, usual.mean AS train_mean, usual.std AS train_std,
+(own.mean - usual.mean) / nullif(usual.std, 0) AS mean_shift, own.std / nullif(usual.std, 0) AS std_ratio FROM own JOIN usual USING (feature)"""
+)
 STRIDED_TRAINING_ROWS = (
     _USABLE_FEATURES
     + "SELECT * EXCLUDE (k) FROM (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY step) - 1 AS k "
@@ -475,6 +484,7 @@ _BY_QUERY = {
     "candidate_score_calibration": SCORE_CALIBRATION,
     "nonwear_periods": NONWEAR_PERIODS,
     "annotated_day_training_set": ANNOTATED_DAY_TRAINING_SET,
+    "feature_drift_by_series": FEATURE_DRIFT,
     "detected_vs_annotated_nights": DETECTED_AND_ANNOTATED_NIGHTS,
 }
 

@@ -63,6 +63,13 @@ def scale_global(df: DataFrame, features: list[str], deviations: DataFrame | Non
     return df.select(*others, *scaled).select(*df.columns)
 
 
+def feature_moments(df: DataFrame, features: list[str], by: list[str] | None = None) -> DataFrame:
+    """``feature``, ``samples`` (not null), ``mean`` and ``std`` of each feature, overall or per ``by``, from one scan."""
+    by = by or []
+    found = df.groupBy(*by).agg(*[F.struct(F.lit(f).alias("feature"), F.count(f).alias("samples"), F.avg(f).alias("mean"), F.stddev_samp(f).alias("std")).alias(f"_m_{f}") for f in features])
+    return found.select(*by, F.explode(F.array(*[f"_m_{f}" for f in features])).alias("_m")).select(*by, "_m.*")
+
+
 def deviation_table(deviations: DataFrame, features: list[str]) -> DataFrame:
     """One row per feature: feature name and its deviation."""
     stacked = F.explode(

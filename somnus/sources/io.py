@@ -78,6 +78,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def complete_tables(spark: SparkSession, folder: str) -> list[str]:
+    """The tables directly under ``folder`` that were completely written, by name."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [str(f.getPath().toString()) for f in fs.listStatus(root)] if fs.exists(root) else []
+    return sorted(f for f in found if table_exists(spark, f))
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
