@@ -45,7 +45,7 @@ def prepared_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     raw = path(data_dir, f"{name}_series")
     buckets = min(MOST_BUCKETS, max(8, input_bytes(spark, raw) // BUCKET_BYTES))
     keys = ["series_id", "step_bucket"]
-    return bucketed_stage(spark, f"prepared_{name}", fingerprint(raw), lambda: rank_in_buckets(read_series(spark, raw)), keys, [*keys, "step"], buckets)
+    return bucketed_stage(spark, f"prepared_{name}", fingerprint(raw), lambda: rank_in_buckets(read_series(spark, raw), buckets), keys, [*keys, "step"], buckets)
 
 
 def prepared_samples(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from somnus.operators.features import Rolling, rolling_frame
+from somnus.operators.features import Rolling, rolling_means
 from somnus.plans.ordered import CHUNK_ROWS, chunk_with_halo, dense_row_ids, next_in_series, prefix_over_chunks
 from somnus.schemas import MIN_PERIOD_STEPS, STEPS_PER_MINUTE
 
@@ -37,7 +37,7 @@ def standin_frame(prepared: DataFrame, minutes: int = 5, chunk_rows: int = CHUNK
     """
     width = STEPS_PER_MINUTE * minutes
     req = [Rolling("enmo", "mean", width, "standin_mean", 1, "int")]
-    frame = rolling_frame(prepared, req, ["series_id", "step", "pos"], chunk_rows=chunk_rows, extra_halo=1)
+    frame = rolling_means(prepared, req, ["series_id", "step", "pos"], chunk_rows=chunk_rows, extra_halo=1)
     m = F.col("standin_mean")
     units = F.when(m.isNull(), F.lit(0)).otherwise(F.lit(STANDIN_LIMIT) - F.least(F.lit(STANDIN_LIMIT), m))
     return frame.withColumn("_units", units.cast("long")).select(

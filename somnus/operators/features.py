@@ -14,22 +14,12 @@ own rows lies inside the chunk. Spark shuffles the chunks once on
 batch (``applyInPandas``): means from integer running sums, maxima from
 block prefix / suffix maxima, both linear in the chunk whatever the width.
 
-``rolling_frame`` is the same computation with built-in window functions,
-used where a caller adds its own windows on the chunked frame (decoding).
-A sliding frame in Spark re-aggregates per row, ``O(rows x width)``, so it
-is rewritten with functions whose cost does not depend on the width:
-
-- mean: running sum and count ``S``; the frame sum is ``S(i + r) - S(i - l - 1)``
-  read with ``lead`` / ``lag``.
-- max: a sparse table ``M_k(j) = max(x_j .. x_{j+k-1})`` for powers of two
-  ``k``, built by doubling with ``lead``; the frame max is
-  ``max(M_k(i - l), M_k(i + r - k + 1))`` with ``k`` the largest power of two
-  not above ``w``. Rows whose frame is cut by the recording's start use the
-  running max.
-
-Each offset there is one interpreted window function per row, which is why
-the feature banks, with hundreds of offsets, use the Arrow path; both give
-identical results.
+``rolling_means`` computes means with built-in window functions, for callers
+that add their own windows on the chunked frame (decoding). A sliding frame in
+Spark re-aggregates per row, ``O(rows x width)``. So the sum of a frame is the
+difference of two running sums, read with ``lead`` and ``lag``. Each offset is
+one interpreted window function per row, which is why the feature banks, with
+many offsets, use the Arrow path.
 """
 
 from __future__ import annotations
@@ -46,9 +36,6 @@ from pyspark.sql.types import IntegerType, LongType
 from somnus.plans.ordered import CHUNK_ROWS, chunk_with_halo
 from somnus.schemas import STEPS_PER_MINUTE, WINDOW_MINUTES
 
-# Each sparse-table step combines at most this many lower-level values.
-LADDER_FANOUT = 32
-
 # Rows per (recording, chunk) group of the feature bank: with 2 x 2,882 halo
 # rows a group is at most about 71,000 rows (tens of MB in one Arrow batch),
 # and halo copies add under 9% to the rows shuffled.
@@ -120,36 +107,7 @@ def _shift(c: str, offset: int) -> Column:
     return F.col(c) if offset == 0 else (F.lead(c, offset) if offset > 0 else F.lag(c, -offset))
 
 
-def _level(width: int) -> int:
-    """Largest power of two not above ``width``."""
-    return 1 << (width.bit_length() - 1)
-
-
-def _ladder(targets: set[int]) -> list[list[tuple[int, int]]]:
-    """Rounds of (level, source level) that build every target from level 1.
-
-    Each level combines at most ``LADDER_FANOUT`` values of its source level,
-    and every round is one window pass.
-    """
-    have = {1}
-    pending = sorted(targets - have)
-    rounds = []
-    while pending:
-        step = []
-        for t in pending:
-            src = max(a for a in have if a <= t)
-            if t // src <= LADDER_FANOUT:
-                step.append((t, src))
-        if not step:
-            src = max(have)
-            step = [(src * LADDER_FANOUT, src)]
-        rounds.append(step)
-        have |= {t for t, _ in step}
-        pending = [t for t in pending if t not in have]
-    return rounds
-
-
-def rolling_frame(
+def rolling_means(
     prepared: DataFrame,
     requests: list[Rolling],
     carry: list[str],
@@ -158,15 +116,14 @@ def rolling_frame(
     chunk_rows: int = CHUNK_ROWS,
     extra_halo: int = 0,
 ) -> DataFrame:
-    """Chunked frame with the requested features on every row, halo rows included.
+    """Chunked frame with the requested means on every row, halo rows included.
 
     Keep rows where ``_own`` is true. ``carry`` columns are passed through;
     variation columns ``<x>_1v`` are added for every varied signal.
     ``extra_halo`` widens the halo for callers that add their own windows.
 
-    The plan is one exchange on (key, chunk), one sort on position and five
-    window passes: variations; running sums, counts and maxima with the first
-    sparse-table level; two more levels; the frames themselves.
+    The plan is one exchange on (key, chunk), one sort on position and three
+    window passes: variations, running sums and counts, the frames themselves.
     """
     lmax = max([r.left for r in requests] + [0])
     rmax = max([r.right for r in requests] + [0])
@@ -188,51 +145,24 @@ def rolling_frame(
             {f"{x}_1v": F.abs(F.col(x).cast("int") - F.lag(F.col(x).cast("int")).over(w)) for x in varied}
         )
 
-    levels: dict[str, set[int]] = {}
-    for r in requests:
-        if r.stat == "max":
-            levels.setdefault(r.source, set()).add(_level(r.width))
-    passes: list[dict[str, Column]] = [{}]
-    for s in sorted({r.source for r in requests if r.stat == "mean"}):
+    sums: dict[str, Column] = {}
+    for s in sorted({r.source for r in requests}):
         v = F.coalesce(F.col(s).cast("long"), F.lit(0))
-        passes[0][f"_S_{s}"] = F.sum(v).over(running)
-        passes[0][f"_C_{s}"] = F.count(s).over(running)
-        passes[0][f"_TS_{s}"] = F.sum(v).over(whole)
-        passes[0][f"_TC_{s}"] = F.count(s).over(whole)
-    for s, targets in sorted(levels.items()):
-        passes[0][f"_PM_{s}"] = F.max(s).over(running)
-        passes[0][f"_TM_{s}"] = F.max(s).over(whole)
-        for i, step in enumerate(_ladder(targets)):
-            while len(passes) <= i:
-                passes.append({})
-            for t, src in step:
-                src_col = s if src == 1 else f"_M{src}_{s}"
-                passes[i][f"_M{t}_{s}"] = F.greatest(
-                    F.col(src_col), *[F.lead(src_col, j * src).over(w) for j in range(1, t // src)]
-                )
-    for p in passes:
-        if p:
-            df = df.withColumns(p)
+        sums[f"_S_{s}"] = F.sum(v).over(running)
+        sums[f"_C_{s}"] = F.count(s).over(running)
+        sums[f"_TS_{s}"] = F.sum(v).over(whole)
+        sums[f"_TC_{s}"] = F.count(s).over(whole)
+    df = df.withColumns(sums)
 
     final: dict[str, Column] = {}
     for r in requests:
         l, rr, s = r.left, r.right, r.source
-        if r.stat == "mean":
-            up = F.coalesce(_shift(f"_S_{s}", rr).over(w), F.col(f"_TS_{s}")) if rr else F.col(f"_S_{s}")
-            lo = F.coalesce(F.lag(f"_S_{s}", l + 1).over(w), F.lit(0))
-            cu = F.coalesce(_shift(f"_C_{s}", rr).over(w), F.col(f"_TC_{s}")) if rr else F.col(f"_C_{s}")
-            cl = F.coalesce(F.lag(f"_C_{s}", l + 1).over(w), F.lit(0))
-            n = cu - cl
-            final[r.name] = F.when(n > 0, _int_div(F.abs(up - lo) * F.lit(r.factor), n)).cast(r.dtype)
-        else:
-            k = _level(r.width)
-            mk = s if k == 1 else f"_M{k}_{s}"
-            a = F.lag(mk, l).over(w) if l else F.col(mk)
-            interior = F.greatest(a, _shift(mk, rr - k + 1).over(w))
-            start = F.coalesce(_shift(f"_PM_{s}", rr).over(w), F.col(f"_TM_{s}"))
-            final[r.name] = (
-                F.when(F.col(pos) < l, start).otherwise(interior).cast("long") * F.lit(r.factor)
-            ).cast(r.dtype)
+        up = F.coalesce(_shift(f"_S_{s}", rr).over(w), F.col(f"_TS_{s}")) if rr else F.col(f"_S_{s}")
+        lo = F.coalesce(F.lag(f"_S_{s}", l + 1).over(w), F.lit(0))
+        cu = F.coalesce(_shift(f"_C_{s}", rr).over(w), F.col(f"_TC_{s}")) if rr else F.col(f"_C_{s}")
+        cl = F.coalesce(F.lag(f"_C_{s}", l + 1).over(w), F.lit(0))
+        n = cu - cl
+        final[r.name] = F.when(n > 0, _int_div(F.abs(up - lo) * F.lit(r.factor), n)).cast(r.dtype)
     df = df.withColumns(final)
     helpers = [c for c in df.columns if c.startswith("_") and c not in ("_chunk", "_own")]
     return df.drop(*helpers)
@@ -322,8 +252,8 @@ def rolling_features(
     (``plans.chunk_with_halo``) and shuffles them once; each group, at most
     ``chunk_rows`` plus two halos, is computed in one Arrow batch with running
     sums for means and block prefix / suffix maxima for maxima. The results
-    equal ``rolling_frame`` exactly; this path avoids one interpreted window
-    function per offset, which dominates the cost of the window plan.
+    of means equal ``rolling_means`` exactly; this path avoids one interpreted
+    window function per offset, which dominates the cost of the window plan.
     """
     lmax = max([r.left for r in requests] + [0])
     rmax = max([r.right for r in requests] + [0])

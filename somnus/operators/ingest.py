@@ -67,12 +67,13 @@ def prepare_series(raw: DataFrame, bucket_width: int = BUCKET_STEPS) -> DataFram
     return add_positions(parse_series(raw), "series_id", "step", "pos", bucket_width, dedup=True)
 
 
-def rank_in_buckets(raw: DataFrame, bucket_width: int = BUCKET_STEPS) -> DataFrame:
+def rank_in_buckets(raw: DataFrame, parts: int, bucket_width: int = BUCKET_STEPS) -> DataFrame:
     """One parsed row per distinct (series_id, step), with its ``step_bucket`` and its 0-based ``rank`` in it.
 
-    The raw samples are read and shuffled once, by recording and step bucket.
+    The raw samples are read and shuffled once, by recording and step bucket,
+    into ``parts`` parts.
     """
-    rows = parse_series(raw).withColumn("step_bucket", bucket_of("step", bucket_width))
+    rows = parse_series(raw).withColumn("step_bucket", bucket_of("step", bucket_width)).repartition(parts, "series_id", "step_bucket")
     w = Window.partitionBy("series_id", "step_bucket").orderBy("step")
     ranked = rows.withColumn("rank", F.dense_rank().over(w) - 1).withColumn("_first", F.rank().over(w) == F.row_number().over(w))
     return ranked.where("_first").drop("_first")

@@ -91,11 +91,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_bucketed(df: DataFrame, path: str, table: str, keys: list[str], sort: list[str], buckets: int) -> None:
-    """Write a Parquet table in ``buckets`` by the hash of ``keys``, one sorted file each.
+    """Write a Parquet table in ``buckets`` by the hash of ``keys``, each sorted.
 
     Joins, groupings and windows over ``keys`` then read it without a shuffle.
+    ``df`` should come from ``repartition(buckets, *keys)``: each task then
+    writes the one file of its bucket.
     """
-    w = df.repartition(buckets, *keys).write.mode("overwrite").format("parquet").option("path", path)
+    w = df.write.mode("overwrite").format("parquet").option("path", path)
     w.bucketBy(buckets, *keys).sortBy(*sort).saveAsTable(table)
 
 

@@ -86,14 +86,14 @@ def test_prepared_samples_are_read_without_a_shuffle(spark, small_dir):
     rank = F.row_number().over(Window.partitionBy("series_id", "step_bucket").orderBy("step"))
     assert "Exchange" not in _plan(stored.withColumn("again", rank))
     assert stored.withColumn("again", rank).where("again != rank + 1").isEmpty()
-    raw = ingest.rank_in_buckets(inputs.raw_train(spark, small_dir))
-    assert _plan(raw).count("FileScan") == 1
+    plan = _plan(ingest.rank_in_buckets(inputs.raw_train(spark, small_dir), 8))
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
 
 
 def test_a_stored_table_is_found_without_its_catalog_entry(spark):
     path = run_folder(spark, "bucket-test")
     rows = spark.range(100).select((F.col("id") % 7).alias("a"), "id")
-    write_bucketed(rows, path, "somnus_bucket_test", ["a"], ["id"], 4)
+    write_bucketed(rows.repartition(4, "a"), path, "somnus_bucket_test", ["a"], ["id"], 4)
     spark.sql("DROP TABLE somnus_bucket_test")
     back = read_bucketed(spark, path, "somnus_bucket_test", ["a"], ["id"], 4)
     assert "Exchange" not in _plan(back.groupBy("a").count())

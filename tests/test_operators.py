@@ -90,6 +90,30 @@ def test_rolling_features_equal_brute_force(spark):
         assert have == want, r.name
 
 
+def test_variations_across_chunk_borders(spark):
+    rows = _series_rows()
+    df = spark.createDataFrame(rows, "series_id string, step long, enmo int, anglez int")
+    positioned = add_positions(df, "series_id", "step", "pos", bucket_width=32)
+    req = [Rolling(f"{x}_1v", stat, width, f"{x}_{stat}", 10, "bigint") for x in ("enmo", "anglez") for stat, width in (("mean", 12), ("max", 7))]
+    got = rolling_features(positioned, req, ["series_id", "step"], chunk_rows=40, keep_variations=True).toPandas()
+    got = got.sort_values(["series_id", "step"]).reset_index(drop=True)
+    pdf = pd.DataFrame(rows, columns=["series_id", "step", "enmo", "anglez"]).sort_values(["series_id", "step"])
+    whole = lambda values: [None if pd.isna(v) else int(v) for v in values]
+    for x in ("enmo", "anglez"):
+        apart = []
+        for _, g in pdf.groupby("series_id", sort=True):
+            v = whole(g[x])
+            apart.append([None] + [None if a is None or b is None else abs(b - a) for a, b in zip(v, v[1:])])
+        assert whole(got[f"{x}_1v"]) == sum(apart, [])
+        for stat, width in (("mean", 12), ("max", 7)):
+            if stat == "max":
+                want = [m if m is None else 10 * m for v in apart for m in _centred(v, width, "max")]
+            else:
+                frames = [[y for y in v[max(0, i - width // 2) : i + width // 2] if y is not None] for v in apart for i in range(len(v))]
+                want = [10 * sum(f) // len(f) if f else None for f in frames]
+            assert whole(got[f"{x}_{stat}"]) == want
+
+
 def _brute_decode(probs: dict[str, list[tuple[int, float]]], min_steps: int):
     events = []
     for sid, seq in sorted(probs.items()):
