@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from math import isqrt
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somnus.llm.tables import written
-from somnus.llm.vectors import Hits, blocks, search, unpack, usable
+from somnus.llm.vectors import BLOCK, Hits, blocks, search, unpack, usable
+
+
+#: Blocks of queries, and of vectors, that one part of the work compares.
+SPAN = 4
 
 
 def _products(queries: np.ndarray, shard: np.ndarray) -> np.ndarray:
@@ -31,9 +33,7 @@ def top_products(rows: DataFrame, is_query: Column, k: int, scale: float, key: s
     """
     vectors = written(usable(rows, key, vector), job)
     n, n_queries = vectors.agg(F.count("*"), F.count_if(is_query)).first()
-    shards = written(blocks(vectors, n), job)
-    groups = max(1, isqrt(shards.count()))
-    grouped = shards.select(F.pmod(F.xxhash64("block"), F.lit(groups)).cast("int").alias("shard_group"), "dim", "ids", "matrix")
+    shards = written(blocks(vectors, n), job).select("dim", "ids", "matrix")
 
     def tile(q_ids: pa.Scalar, q_matrix: pa.Scalar, ids: pa.Scalar, matrix: pa.Scalar) -> Hits:
         (queries, q), (own, m) = unpack(q_ids, q_matrix), unpack(ids, matrix)
@@ -44,4 +44,4 @@ def top_products(rows: DataFrame, is_query: Column, k: int, scale: float, key: s
         at, to = np.nonzero((scores >= cut) & (scores > least))
         return queries[at], own[to], scores[at, to]
 
-    return search(blocks(vectors.where(is_query), n_queries), grouped, groups, k, tile, "bigint")
+    return search(written(blocks(vectors.where(is_query), n_queries), job), shards, n_queries // BLOCK, n // BLOCK, SPAN, k, tile, "bigint")

@@ -11,7 +11,6 @@ inserted.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from somnus.llm.tables import written
-from somnus.llm.vectors import Hits, best, blocks, search, usable
+from somnus.llm.vectors import BLOCK, Hits, best, blocks, search, usable
 
 SHARD = 8192
 NEIGHBOURS = 24
 SPREAD = 16
 BEAM = 64
 STEP = 1024
+#: Blocks of queries, and of shards, that one part of the work compares.
+SPAN = 2
 
 
 def walk(x: np.ndarray, layer: np.ndarray, q: np.ndarray, entries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +134,7 @@ def _unit(m: np.ndarray) -> np.ndarray:
     return (m / np.linalg.norm(m, axis=1, keepdims=True)).astype(np.float32)
 
 
-def index(classes: DataFrame, rows: int, groups: int) -> DataFrame:
+def index(classes: DataFrame, rows: int) -> DataFrame:
     """A graph for each shard of about ``SHARD`` of the ``rows`` distinct vectors (``vector``, ``members``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,8 +152,7 @@ def index(classes: DataFrame, rows: int, groups: int) -> DataFrame:
             yield pa.record_batch([pa.array(v, t) for v, t in zip(row, (pa.int32(), pa.binary(), pa.list_(pa.list_(pa.int64())), pa.list_(pa.binary())))], names=["dim", "matrix", "members", "graph"])
 
     dealt = classes.select("vector", "members").repartition(max(1, -(-rows // SHARD)))
-    graphs = dealt.mapInArrow(run, "dim int, matrix binary, members array<array<bigint>>, graph array<binary>")
-    return graphs.withColumn("shard_group", F.pmod(F.xxhash64("matrix"), F.lit(groups)).cast("int"))
+    return dealt.mapInArrow(run, "dim int, matrix binary, members array<array<bigint>>, graph array<binary>")
 
 
 def nearest(rows: DataFrame, is_query: Column, k: int, key: str = "vec_id", vector: str = "embedding", job: str = "graph-search") -> DataFrame:
@@ -169,9 +169,7 @@ def nearest(rows: DataFrame, is_query: Column, k: int, key: str = "vec_id", vect
     members = vectors.withColumn("place", place).where(F.col("place") <= k + 1).groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("members"))
     classes = written(members, job)
     distinct, n_queries = classes.count(), vectors.where(is_query).count()
-    groups = max(1, -(-distinct // SHARD))
-    groups = groups if groups < 16 else 4 * isqrt(groups)
-    shards = written(index(classes, distinct, groups), job)
+    shards = written(index(classes, distinct), job)
 
     def tile(q_ids: pa.Scalar, q_matrix: pa.Scalar, matrix: pa.Scalar, members: pa.Scalar, graph: pa.Scalar) -> Hits:
         queries = np.frombuffer(q_ids.as_buffer(), "<i8")
@@ -195,5 +193,5 @@ def nearest(rows: DataFrame, is_query: Column, k: int, key: str = "vec_id", vect
             hits.append(best((query[other], found[other], np.repeat(scores, sizes[node])[other]), k))
         return tuple(map(np.concatenate, zip(*hits)))
 
-    columns = shards.select("shard_group", "dim", "matrix", "members", "graph")
-    return search(blocks(vectors.where(is_query), n_queries), columns, groups, k, tile, "double")
+    queries = written(blocks(vectors.where(is_query), n_queries), job)
+    return search(queries, shards, n_queries // BLOCK, distinct // SHARD, SPAN, k, tile, "double")

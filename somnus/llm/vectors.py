@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 2048
+#: Parts that a search's work is cut into at most.
+MOST_PARTS = 1 << 16
 
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]  # query ids, vector ids, scores
 
@@ -59,16 +61,24 @@ def best(hits: Hits, k: int) -> Hits:
     return query[rank < k], vector[rank < k], score[rank < k]
 
 
-def search(queries: DataFrame, shards: DataFrame, groups: int, k: int, tile: Callable[..., Hits], score_type: str) -> DataFrame:
+def search(queries: DataFrame, shards: DataFrame, n_blocks: int, n_shards: int, span: int, k: int, tile: Callable[..., Hits], score_type: str) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id``, ``score``: each query's ``k`` best over all shards.
 
-    Every block of queries meets every shard, in ``groups`` groups of shards
-    (column ``shard_group``). ``tile`` gives the hits of one block in one shard.
-    A task keeps the best of each query over its group's shards, and the
-    groups' lists are merged by query.
+    Every block of queries meets every shard. Both are dealt into groups of
+    about ``span``, and each pair of groups is one part of the work, so the
+    parts grow with queries times shards. ``tile`` gives the hits of one block in
+    one shard. A task keeps the best of each query over its group's shards, and
+    the groups' lists are merged by query.
     """
-    dealt = queries.select("block", F.col("ids").alias("q_ids"), F.col("matrix").alias("q_matrix"), F.col("dim").alias("q_dim"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("shard_group"))
-    pairs = dealt.join(shards, "shard_group").where("q_dim = dim").drop("q_dim", "dim", "shard_group")
+    query_groups, shard_groups = max(1, -(-n_blocks // span)), max(1, -(-n_shards // span))
+    all_of = lambda groups: F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+    group_of = lambda c, groups: F.pmod(F.xxhash64(c), F.lit(groups)).cast("int")
+    own = [F.col("block"), F.col("ids").alias("q_ids"), F.col("matrix").alias("q_matrix"), F.col("dim").alias("q_dim")]
+    dealt = queries.select(*own, group_of("block", query_groups).alias("query_group"), all_of(shard_groups).alias("shard_group"))
+    met = shards.select("*", group_of("matrix", shard_groups).alias("shard_group")).select("*", all_of(query_groups).alias("query_group"))
+    # A stated number of parts, as adaptive execution would join parts that are small in bytes.
+    keys, parts = ["query_group", "shard_group"], min(MOST_PARTS, query_groups * shard_groups)
+    pairs = dealt.repartition(parts, *keys).join(met.repartition(parts, *keys), keys).where("q_dim = dim").drop("q_dim", "dim", *keys)
     kind = pa.int64() if score_type == "bigint" else pa.float64()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
