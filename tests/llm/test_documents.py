@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from somnus.llm import language, line_dedup, simhash, toxicity, url_filter
 from somnus.llm.components import connected_components
@@ -37,7 +38,7 @@ def test_repeated_lines_stay_in_the_last_document_only(spark):
 
 
 def test_line_runs_are_merged_in_levels(spark):
-    runs = line_dedup.LineRuns()
+    runs = line_dedup.LineRuns(4)
     for batch in range(7):
         runs.add(spark.createDataFrame([(bytes([line]), 100 - batch) for line in range(batch + 2)], "line binary, document long"))
     assert [len(level) for level in runs.levels] == [1, 2]
@@ -46,13 +47,28 @@ def test_line_runs_are_merged_in_levels(spark):
 
 
 def test_line_runs_count_documents_over_all_batches(spark):
-    runs = line_dedup.LineRuns()
-    for batch in range(4):
+    runs = line_dedup.LineRuns(4)
+    for batch in reversed(range(4)):
         runs.add(spark.createDataFrame([(b"all", 10 * batch), (b"all", 10 * batch + 1), (bytes([batch]), 10 * batch)], "line binary, document long"))
     seen = {bytes(r["line"]): (r["documents"], r["keeper"]) for r in runs.seen().collect()}
     assert seen == {b"all": (8, 31), **{bytes([batch]): (1, 10 * batch) for batch in range(4)}}
 
 
+def test_line_runs_are_merged_without_a_shuffle(spark):
+    runs = line_dedup.LineRuns(4)
+    for batch in (2, 1):
+        runs.add(spark.range(300).select(F.col("id").cast("string").cast("binary").alias("line"), F.lit(batch).alias("document")))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # small runs would be broadcast instead
+    plan = runs.seen()._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_lines_of_no_documents(spark):
+    assert line_dedup.drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def _print(text: str, n: int) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + n]) for i in range(max(1, len(words) - n + 1))] if words else []
