@@ -34,9 +34,8 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, less lines that later documents have as well. A text may end up empty."""
     edited = line_dedup.drop_repeated_lines(docs)
-    text = F.coalesce("text", F.lit(""))
-    columns = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
-    return edited.select(*(columns.get(c, F.col(c)).alias(c) for c in docs.columns))
+    columns = {"text": F.coalesce("text", F.lit("")), "n_chars": F.length(F.coalesce("text", F.lit("")))}
+    return edited.select(*(columns.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in docs.schema))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
