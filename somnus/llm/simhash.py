@@ -90,6 +90,17 @@ def allocate(costs: list[list[float]], budget: int) -> tuple[float, list[int]]:
     return best[budget]
 
 
+def pairs_within(bits: np.ndarray, distance: int) -> np.ndarray:
+    """How many ordered pairs of rows differ in 0, 1, ... ``distance`` bits, each row with itself included."""
+    near = np.zeros(distance + 1, np.int64)
+    ones = bits.sum(axis=1)
+    for at in range(0, len(bits), 256):  # all pairs at once would take hundreds of MB
+        part = bits[at : at + 256]
+        apart = ones[at : at + 256, None] + ones - 2 * (part @ bits.T)
+        near += np.bincount(apart.astype(np.int64).ravel(), minlength=distance + 1)[: distance + 1]
+    return near
+
+
 def plan(sample: np.ndarray, rows: int, distance: int) -> list[tuple[list[int], int]]:
     """Partitions (their bits) and thresholds for ``rows`` fingerprints like those in ``sample``."""
     bits = np.unpackbits(sample.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").astype(np.float64)
@@ -99,8 +110,7 @@ def plan(sample: np.ndarray, rows: int, distance: int) -> list[tuple[list[int],
         costs = []
         for group in groups:
             b = bits[:, group]
-            apart = b @ (1 - b).T
-            near = np.bincount((apart + apart.T).astype(np.int64).ravel(), minlength=distance + 1)[: distance + 1]
+            near = pairs_within(b, distance)
             near[0] -= len(b)
             share = (np.cumsum(near) + 1) / max(1, len(b) * (len(b) - 1))
             variants = np.cumsum([comb(len(group), t) for t in range(distance + 1)])
