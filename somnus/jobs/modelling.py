@@ -238,10 +238,15 @@ def predict_sample_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("series_id", "step", "prediction", "probability")
 
 
-def detect_events(scored: DataFrame) -> DataFrame:
-    """Decode per-row model output (series_id, step, pos, prediction, probability)."""
+def detect_periods(scored: DataFrame) -> DataFrame:
+    """Sleep periods in per-row model output (series_id, step, pos, prediction, probability)."""
     frame = dec.rechunk_scores(scored.select("series_id", "step", "pos", "prediction", "probability"))
-    return dec.period_events(dec.periods(dec.transitions(frame)))
+    return dec.periods(dec.transitions(frame))
+
+
+def detect_events(scored: DataFrame) -> DataFrame:
+    """The ends of the periods in per-row model output, as numbered events."""
+    return dec.period_events(detect_periods(scored))
 
 
 def model_sleep_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,13 +342,13 @@ def cross_validated_forest(spark: SparkSession, data_dir: str, folds: int = 5) -
     return mdl.fold_accuracy(out_of_fold_stage(spark, data_dir, folds)).select("fold", "series", "rows", "accuracy")
 
 
-def _holdout_model(spark: SparkSession, data_dir: str):
-    """Training rows with folds and the forest fitted on folds 1-4 (None without rows)."""
+def _holdout_model(spark: SparkSession, data_dir: str, fold: int = 0):
+    """Training rows with their five folds and the forest fitted to all but ``fold`` (None without rows)."""
     data = mdl.with_folds(forest_training_stage(spark, data_dir))
-    path = stage_path(spark, "holdout_forest_model", _train_fp(data_dir))
+    path = stage_path(spark, f"holdout_{fold}_forest_model", _train_fp(data_dir))
     if mdl.is_saved(spark, path):
         return data, mdl.load_forest(path)
-    train = data.where("fold != 0")
+    train = data.where(F.col("fold") != fold)
     if train.isEmpty():
         return data, None
     model = fit_forest(train)

@@ -9,8 +9,16 @@ from somnus.jobs import inputs as src
 from somnus.jobs.pipeline import _fp, prepared_train_stage
 from somnus.jobs.stages import stage, stage_path
 from somnus.operators import audits as aud
+from somnus.operators import ensemble as ens
 from somnus.operators import evaluation as ev
-from somnus.sources.io import table_exists, write_table
+from somnus.operators.models import with_folds
+from somnus.operators.rhythm import daily_rhythm, hourly_motion
+from somnus.sources.io import table_exists, write_events_csv, write_table
+
+#: Times that recordings are drawn anew to see how firm the leaderboard is.
+RESAMPLES = 1_000
+#: Parts of the recordings; a detector's weight in one part comes from the others.
+FOLDS = 5
 
 
 def checked_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +95,37 @@ def submission_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def leaderboard_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each submission's AP with its 95 % interval and its chance of being first, had other recordings been annotated."""
+    src.start(spark)
+    flags, truth, submissions = _matched(spark, data_dir)
+    by_pool = ev.mean_ap_by_pool(flags, truth, submissions, ens.resamples(truth, RESAMPLES), RESAMPLES)
+    return ens.confidence(ev.mean_ap(_ap_table(spark, data_dir)), by_pool)
+
+
+def ensemble_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One submission made of all valid candidate events, also written as CSV.
+
+    A file's weight on a recording is its AP on the recordings of other folds,
+    so no annotation influences the events of its own recording.
+    """
+    src.start(spark)
+    fp = _fp(data_dir, "candidate_events", "train_series", "train_events")
+
+    def build() -> DataFrame:
+        flags, truth, submissions = _matched(spark, data_dir)
+        others = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold").cast("int")))
+        members = with_folds(truth.select("series_id").distinct(), FOLDS).select("series_id", others.alias("pool"))
+        weights = ens.weights(ev.mean_ap_by_pool(flags, truth, submissions, members, FOLDS)).withColumnRenamed("pool", "fold")
+        found = with_folds(checked_candidates(spark, data_dir).where("ok"), FOLDS).join(weights, ["submission_id", "fold"])
+        columns = ["row_id", "submission_id", "series_id", "event", "step", "total"]
+        return ens.merge_detections(found.select(*columns, (F.col("weight") * F.col("score")).alias("value")))
+
+    events = stage(spark, "ensemble_events", fp, build)
+    write_events_csv(events, stage_path(spark, "ensemble_csv", fp))
+    return events
+
+
 def nearest_truth_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid detection: distance to the nearest annotated event of its kind."""
     src.start(spark)
@@ -126,6 +165,13 @@ def nonwear_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return aud.motionless_periods(src.prepared_rows(spark, data_dir, "train"))
 
 
+def rest_activity_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How regular each wearer's days are, and when they are most and least active, while the device is worn."""
+    src.start(spark)
+    samples = src.prepared_rows(spark, data_dir, "train")
+    return daily_rhythm(hourly_motion(samples, aud.motionless_periods(samples)), samples)
+
+
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per training recording: rows, samples, step and time range, nulls, days."""
     src.start(spark)

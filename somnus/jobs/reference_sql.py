@@ -429,6 +429,31 @@ SELECT submission_id, series_id, night, annotated_onset, detected_onset, detecte
     SELECT submission_id, series_id, night, max(step) FILTER (WHERE event = 'onset') AS annotated_onset,
       max(step) FILTER (WHERE event = 'wakeup') AS annotated_wakeup
     FROM annotations, (SELECT DISTINCT submission_id FROM candidate_events) GROUP BY 1, 2, 3) n)"""
+REST_ACTIVITY_RHYTHM = _with(_prepared("train_series"), "nonwear AS (" + NONWEAR_PERIODS + ")", """
+hourly AS (
+  SELECT series_id, floor(epoch(timestamp) / 3600)::BIGINT AS h, avg(enmo) AS x FROM prepared p
+  WHERE enmo IS NOT NULL AND timestamp IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM nonwear n WHERE n.series_id = p.series_id AND p.step BETWEEN n.first_step AND n.last_step)
+  GROUP BY 1, 2),
+overall AS (SELECT series_id, count(*) AS hours, avg(x) AS mean, nullif(var_pop(x), 0) AS spread FROM hourly GROUP BY 1),
+changes AS (
+  SELECT a.series_id, avg((a.x - b.x) ** 2) AS change FROM hourly a
+  JOIN hourly b ON a.series_id = b.series_id AND a.h = b.h + 1 GROUP BY 1),
+average AS (
+  SELECT *, count(*) OVER (PARTITION BY series_id) AS size FROM (
+    SELECT series_id, (h % 24)::INT AS hour, avg(x) AS x FROM hourly GROUP BY 1, 2)),
+spans AS (
+  SELECT a.series_id, a.hour, a.x, avg(b.x) FILTER (WHERE (b.hour - a.hour + 24) % 24 < 10) AS ten,
+    avg(b.x) FILTER (WHERE (b.hour - a.hour + 24) % 24 < 5) AS five
+  FROM average a JOIN average b ON a.series_id = b.series_id WHERE a.size = 24 GROUP BY 1, 2, 3),
+days AS (
+  SELECT series_id, avg((s.x - o.mean) ** 2) AS between_hours, max(ten) AS m10, min(five) AS l5,
+    list(hour ORDER BY ten DESC, hour)[1] AS m10_hour, list(hour ORDER BY five, hour)[1] AS l5_hour
+  FROM spans s JOIN overall o USING (series_id) GROUP BY 1)""") + """
+SELECT series_id, coalesce(hours, 0) AS hours, change / spread AS intradaily_variability,
+  between_hours / spread AS interdaily_stability, m10, m10_hour, l5, l5_hour, (m10 - l5) / nullif(m10 + l5, 0) AS relative_amplitude
+FROM (SELECT DISTINCT series_id FROM prepared) LEFT JOIN overall USING (series_id)
+LEFT JOIN changes USING (series_id) LEFT JOIN days USING (series_id)"""
 
 # Query name -> reference SQL.
 _BY_QUERY = {
@@ -483,6 +508,7 @@ _BY_QUERY = {
     "nearest_truth_distance": NEAREST_TRUTH,
     "candidate_score_calibration": SCORE_CALIBRATION,
     "nonwear_periods": NONWEAR_PERIODS,
+    "rest_activity_rhythm": REST_ACTIVITY_RHYTHM,
     "annotated_day_training_set": ANNOTATED_DAY_TRAINING_SET,
     "feature_drift_by_series": FEATURE_DRIFT,
     "detected_vs_annotated_nights": DETECTED_AND_ANNOTATED_NIGHTS,

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from somnus.jobs import model_checks, modelling, quality
 from somnus.jobs.deliveries import ScoredRecordings
-from somnus.jobs.inputs import path
+from somnus.jobs.inputs import annotations, path
 from somnus.operators import models as mdl
+from somnus.operators import nights
 from somnus.session import run_folder
 from somnus.sources.io import read_series
-from tests.recordings import write_recordings
+from tests.recordings import DAY, NIGHT, write_recordings
 
 
 def _ids(fold: int, size: int) -> list[str]:
@@ -126,3 +127,30 @@ def test_deliveries_are_scored_once(spark, folder):
     assert sorted(rows[rows["delivery"] == 0].itertuples(index=False, name=None)) == first
     assert set(rows[rows["delivery"] != 0]["series_id"]) == {"test3"} and set(rows["delivery"]) == {0, 1}
     _in_pairs(rows)
+
+
+def test_diary_has_every_night(spark, folder):
+    diary = model_checks.sleep_diary(spark, folder).toPandas()
+    assert len(diary) == 3 * 3 and (diary["samples"] == DAY).all() and (diary["nonwear_samples"] == 0).all()
+    assert diary["sleep_minutes"].between(420, 540).all() and (diary["sleep_minutes"] >= 30 * diary["sleep_periods"]).all()
+    for r in diary.itertuples():
+        assert str(r.night) == r.onset[:10] < r.wakeup[:10] and r.onset[11:13] in ("21", "22") and r.wakeup[11:13] in ("05", "06")
+
+
+def test_missing_steps_are_found_again(spark, folder):
+    whole = model_checks.completed_annotations(spark, folder).toPandas()
+    assert len(whole) == 5 * 3 and whole["missing"].isna().all() and (whole["wakeup"] - whole["onset"] == NIGHT[1] - NIGHT[0]).all()
+    stored = spark.read.parquet(modelling.stage_path(spark, "completed_annotations", modelling._train_fp(folder)))
+    raw = spark.read.parquet(path(folder, "train_events"))
+    assert sorted(map(tuple, stored.select(raw.columns).collect())) == sorted(map(tuple, raw.collect()))
+    forgotten = (F.col("night") == 1) & (F.col("event") == "onset") | (F.col("night") == 2) & (F.col("event") == "wakeup") | (F.col("night") == 3)
+    partial = annotations(spark, folder).withColumn("step", F.when(~forgotten, F.col("step")))
+    periods = modelling.stage(spark, "out_of_fold_periods", modelling._train_fp(folder), lambda: pytest.fail("not written"))
+    found = nights.complete_nights(nights.night_steps(partial), periods)
+    got = found.toPandas().merge(whole, on=["series_id", "night"], suffixes=("", "_true")).sort_values("night")
+    assert got["missing"].fillna("").tolist() == ["onset"] * 5 + ["wakeup"] * 5 + [""] * 5
+    half = got[got["night"] < 3]
+    assert ((half["onset"] - half["onset_true"]).abs() < 360).all() and ((half["wakeup"] - half["wakeup_true"]).abs() < 360).all()
+    assert got[got["night"] == 3][["onset", "wakeup"]].isna().all().all()
+    timed = nights.annotation_rows(found, raw.where("night != 1"), spark.read.parquet(path(folder, "train_series")))
+    assert timed.count() == 2 * 2 * 5 and timed.where("timestamp IS NULL").count() == 0
