@@ -79,14 +79,14 @@ class LanguageProfiles:
         return self.languages[best], float(1 - apart[best] / (PROFILE * len(own)))
 
 
-def learn(texts: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageProfiles:
-    """Profiles of all languages in ``lang`` (nulls aside) from about ``TEXTS_PER_LANGUAGE`` texts each.
+def learn(texts: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageProfiles:
+    """Profiles of all languages in ``lang`` (nulls aside) from about ``texts_per_language`` texts each.
 
     The texts are drawn by a hash of the key, or of the text where the key is
     null, so repeated runs agree. Repeated rows are drawn together.
     """
     known = texts.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text"))
-    shares = known.groupBy("lang").agg((TEXTS_PER_LANGUAGE / F.count("*")).alias("share"))  # a row for each language
+    shares = known.groupBy("lang").agg((texts_per_language / F.count("*")).alias("share"))  # a row for each language
     draw = F.when(F.col("key").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("key"))
     drawn = known.join(F.broadcast(shares), "lang").where(F.pmod(draw, F.lit(1 << 31)) / (1 << 31) < F.col("share")).select("lang", "text")
 

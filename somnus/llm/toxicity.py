@@ -99,19 +99,19 @@ def fit_nnpu(x: np.ndarray, toxic: np.ndarray, prior: float, steps: int = 400, r
     return parameters[:-1], bias
 
 
-def train(documents: DataFrame, confirmed: DataFrame, prior: float, key: str = "doc_id", text: str = "text") -> ToxicityModel:
+def train(documents: DataFrame, confirmed: DataFrame, prior: float, key: str = "doc_id", text: str = "text", toxic_rows: int = TOXIC_ROWS, unlabelled_rows: int = UNLABELLED_ROWS) -> ToxicityModel:
     """Fit on ``documents``, of which those whose ``key`` is in ``confirmed`` are toxic and a share ``prior`` is.
 
-    About ``TOXIC_ROWS`` confirmed texts and ``UNLABELLED_ROWS`` of all texts are
+    About ``toxic_rows`` confirmed texts and ``unlabelled_rows`` of all texts are
     read, drawn by a hash of the key. The latter may be toxic, which the prior
     accounts for. Without any confirmed text, every text scores ``prior``.
     """
     drawn_at = F.pmod(F.xxhash64(key), F.lit(1 << 31)) / (1 << 31)
     some = lambda rows, n: rows.where(drawn_at < n / max(1, rows.count()))
     known = documents.where(F.col(key).isNotNull()).select(key, text)
-    toxic = known.join(F.broadcast(some(confirmed.select(key).distinct(), TOXIC_ROWS)), key)  # TOXIC_ROWS keys
+    toxic = known.join(F.broadcast(some(confirmed.select(key).distinct(), toxic_rows)), key)  # about toxic_rows keys
     mark = lambda rows, is_toxic: rows.select(F.col(text).alias("text"), F.lit(is_toxic).alias("toxic"))
-    drawn = written(mark(toxic, True).union(mark(some(known, UNLABELLED_ROWS), False)).repartition(16), "toxicity")
+    drawn = written(mark(toxic, True).union(mark(some(known, unlabelled_rows), False)).repartition(16), "toxicity")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros((2, BUCKETS), np.int64)

@@ -81,6 +81,13 @@ def test_fingerprints_follow_their_definition():
         assert simhash.fingerprint(text, 3) & (1 << 64) - 1 == _print(text, 3)
 
 
+def test_pairs_are_counted_by_their_distance():
+    bits = (np.random.default_rng(3).random((600, 12)) < 0.4).astype(float)
+    apart = (bits[:, None] != bits[None]).sum(axis=2)
+    assert simhash.pairs_within(bits, 3).tolist() == np.bincount(apart.ravel())[:4].tolist()
+    assert simhash.pairs_within(bits[:0], 2).tolist() == [0, 0, 0]
+
+
 @pytest.mark.parametrize("distance", [0, 1, 2, 3])
 def test_near_links_connect_all_close_fingerprints(spark, distance):
     draw = np.random.default_rng(distance)
