@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from somnus.llm.components import connected_components
 from somnus.llm.tables import written
 
-#: Fingerprints read to estimate candidate counts. The estimate only steers the cost.
+#: About how many fingerprints are read to estimate candidate counts. The estimate only steers the cost.
 SAMPLE = 4096
 #: Fingerprints of one bucket that are compared in one task; larger buckets are dealt out as pairs of tiles.
 TILE = 4096
@@ -160,9 +160,10 @@ def near_links(distinct: DataFrame, distance: int, job: str = "simhash") -> Data
     result doesn't grow with the square of a group of copies.
     """
     rows = distinct.count()
-    sample = np.array([r[0] for r in distinct.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).collect()], np.int64)
     if rows < 2:
         return distinct.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).where("false")
+    highest = min((1 << 63) - 1, (SAMPLE << 64) // rows - (1 << 63))  # this share of all hashes lies below it
+    sample = np.array([r[0] for r in distinct.where(F.xxhash64("fingerprint") <= highest).collect()], np.int64)
     keys = []
     for part, (bits, threshold) in enumerate(plan(sample, rows, distance)):
         own = F.col("fingerprint").bitwiseAND(F.lit(_signed(bits)))
