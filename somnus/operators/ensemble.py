@@ -19,7 +19,7 @@ def resamples(series: DataFrame, draws: int) -> DataFrame:
     placed = rows_before(ids, ["series_id"], "_n", "place").checkpoint()
     slots = placed.select("place", F.explode(F.sequence(F.lit(0), F.lit(draws - 1))).alias("pool"))
     drawn = F.pmod(F.xxhash64("pool", "place"), F.lit(max(1, placed.count())))
-    return slots.select("pool", drawn.alias("place")).join(placed, "place").select("series_id", "pool")
+    return slots.select("pool", drawn.alias("place")).join(placed.hint("merge"), "place").select("series_id", "pool")
 
 
 def confidence(ap: DataFrame, by_pool: DataFrame) -> DataFrame:

@@ -37,6 +37,15 @@ def test_a_recording_drawn_twice_counts_as_two(spark, small_dir):
         assert ap == pytest.approx(_mean_ap(own, own_truth), abs=1e-9)
 
 
+def test_pools_are_swept_in_runs_without_broadcasting_their_lists(spark, small_dir):
+    flags, truth, submissions = quality._matched(spark, small_dir)
+    members = ensemble.resamples(truth, 50)
+    scores = lambda rows: {tuple(r)[:2]: r["ap"] for r in rows.collect()}
+    whole = ev.mean_ap_by_pool(flags, truth, submissions, members, 50)
+    assert "BroadcastExchange" not in whole._jdf.queryExecution().executedPlan().toString()
+    assert scores(ev.mean_ap_by_pool(flags, truth, submissions, members, 50, run_rows=3)) == pytest.approx(scores(whole), abs=1e-12)
+
+
 def test_every_resample_has_as_many_recordings(spark):
     series = spark.createDataFrame([(f"s{i % 7}",) for i in range(20)], "series_id string")
     drawn = ensemble.resamples(series, 300).toPandas()
