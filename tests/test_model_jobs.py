@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from somnus.jobs import modelling
+from somnus.operators import models as mdl
 
 
 def test_predictions_cover_every_scaled_row(spark, small_dir):
@@ -53,3 +54,18 @@ def test_model_events_come_in_pairs(spark, small_dir):
     for _, rows in events.groupby("series_id"):
         kinds = rows.sort_values("step")["event"].tolist()
         assert kinds == ["onset", "wakeup"] * (len(kinds) // 2)
+
+
+class _Rows:
+    """An estimator that returns the rows it is fitted to."""
+
+    def fit(self, rows):
+        return rows
+
+
+def test_training_rows_of_one_file_are_dealt_out_to_every_core(spark):
+    one_file = spark.range(1000).selectExpr("CAST(id AS int) AS hour", "id % 3 = 0 AS asleep").coalesce(1)
+    rows = mdl.fit(_Rows(), one_file, ["hour"])
+    sizes = rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) - min(sizes) < 10
+    assert mdl.forest().getCacheNodeIds()
