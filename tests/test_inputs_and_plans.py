@@ -135,3 +135,8 @@ def test_the_extract_has_a_file_for_each_range(spark, small_dir, monkeypatch):
     assert files.count() == files.select("file").distinct().count()
     one = rows.first()["series_id"]
     assert [r[0] for r in pipeline.inspection_extract(spark, small_dir, [one]).select("series_id").distinct().collect()] == [one]
+
+
+def test_buckets_of_prepared_samples_stay_small():
+    for size in (1 << 20, 800 << 20, 5 << 30):
+        assert size / inputs.bucket_count(size) <= 16 << 20
