@@ -11,6 +11,9 @@ from somnus.operators.evaluation import TOLERANCES
 from somnus.plans.ordered import dense_row_ids, rows_before
 
 MERGED = "series_id string, event string, step long, score double"
+#: Runs of near detections that are merged in one call; most hold a few rows, which take less time than a call.
+RUNS = 1_000
+GROUP = ["series_id", "event", "_runs"]
 
 
 def resamples(series: DataFrame, draws: int) -> DataFrame:
@@ -42,16 +45,28 @@ def weights(by_pool: DataFrame) -> DataFrame:
 
 
 def _merge(near: pd.DataFrame, apart: int) -> pd.DataFrame:
-    near = near.sort_values("step", kind="stable").reset_index(drop=True)
-    steps, free, out = near["step"].to_numpy(), np.ones(len(near), bool), []
-    for i in near.sort_values(["value", "step", "row_id"], ascending=[False, True, True]).index:
+    near = near.sort_values("step", kind="stable")
+    steps, values, free, out = near["step"].to_numpy(), near["value"].to_numpy(), np.ones(len(near), bool), []
+    files, total = np.unique(near["submission_id"], return_inverse=True)[1], near["total"].iloc[0]
+    starts, ends = np.searchsorted(steps, steps - apart, "right"), np.searchsorted(steps, steps + apart, "left")
+    for i in np.lexsort((near["row_id"], steps, -values)):
         if free[i]:
-            start, end = np.searchsorted(steps, steps[i] - apart, "right"), np.searchsorted(steps, steps[i] + apart, "left")
-            group = near.iloc[start:end][free[start:end]]
-            free[start:end] = False
-            score = group.groupby("submission_id")["value"].max().sum() / near["total"].iloc[0]
-            out.append((near["series_id"].iloc[0], near["event"].iloc[0], steps[i], min(1.0, score)))
-    return pd.DataFrame(out, columns=["series_id", "event", "step", "score"])
+            group = starts[i] + np.flatnonzero(free[starts[i] : ends[i]])
+            free[group] = False
+            group = group[np.argsort(files[group], kind="stable")]
+            highest = np.maximum.reduceat(values[group], np.flatnonzero(np.diff(files[group], prepend=-1)))
+            out.append((steps[i], min(1.0, highest.sum() / total)))
+    return pd.DataFrame(out, columns=["step", "score"]).assign(series_id=near["series_id"].iloc[0], event=near["event"].iloc[0])
+
+
+def _dealt(detections: DataFrame, apart: int) -> DataFrame:
+    """``detections`` with the number of their ``_runs``, dealt out by ``GROUP``."""
+    w = Window.partitionBy("series_id", "event").orderBy("step", "row_id")
+    starts = F.coalesce(F.col("step") - F.lag("step").over(w) >= apart, F.lit(True)).cast("int")
+    run = F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)) - 1
+    # Little data, much work: small parts must not be merged.
+    parts = 4 * detections.sparkSession.sparkContext.defaultParallelism
+    return detections.withColumn("_new", starts).withColumn("_runs", F.floor(run / RUNS)).repartition(parts, *GROUP)
 
 
 def merge_detections(detections: DataFrame, apart: int = max(TOLERANCES)) -> DataFrame:
@@ -61,11 +76,8 @@ def merge_detections(detections: DataFrame, apart: int = max(TOLERANCES)) -> Dat
     all that are left less than ``apart`` steps from it, and so on. An event's
     score is the sum of each file's highest value there, by the ``total``
     weight. Detections are dealt out in runs without a gap of ``apart`` steps,
-    which can't influence each other.
+    which can't influence each other, ``RUNS`` of a recording at once.
     """
-    w = Window.partitionBy("series_id", "event").orderBy("step", "row_id")
-    starts = F.coalesce(F.col("step") - F.lag("step").over(w) >= apart, F.lit(True)).cast("int")
-    runs = detections.withColumn("_new", starts).withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    events = runs.groupBy("series_id", "event", "_run").applyInPandas(lambda rows: _merge(rows, apart), MERGED)
+    events = _dealt(detections, apart).groupBy(*GROUP).applyInPandas(lambda rows: _merge(rows, apart), MERGED)
     ordered = events.withColumn("_place", 2 * F.col("step") + (F.col("event") == "wakeup").cast("long"))
     return dense_row_ids(ordered.checkpoint(), order="_place").select("row_id", "series_id", "step", "event", "score")

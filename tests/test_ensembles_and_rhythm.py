@@ -84,6 +84,13 @@ def test_merged_detections_equal_a_plain_merge(spark):
     assert ensemble.merge_detections(found.where("false")).count() == 0
 
 
+def test_lone_detections_are_merged_many_at_once_on_all_cores(spark):
+    found = spark.range(2500).selectExpr("id AS row_id", "'a' AS series_id", "'onset' AS event", "id * 500 AS step")
+    dealt = ensemble._dealt(found, 360)
+    assert sorted(r["count"] for r in dealt.groupBy(*ensemble.GROUP).count().collect()) == [500, 1000, 1000]
+    assert dealt.rdd.getNumPartitions() == 4 * spark.sparkContext.defaultParallelism
+
+
 def test_weights_without_any_match_are_equal(spark):
     by_pool = spark.createDataFrame([(0, 0, 0.0), (1, 0, 0.0), (0, 1, 0.0), (1, 1, 0.5)], "submission_id int, pool int, ap double")
     got = {tuple(r)[:2]: tuple(r)[2:] for r in ensemble.weights(by_pool).collect()}
