@@ -140,3 +140,9 @@ def test_the_extract_has_a_file_for_each_range(spark, small_dir, monkeypatch):
 def test_buckets_of_prepared_samples_stay_small():
     for size in (1 << 20, 800 << 20, 5 << 30):
         assert size / inputs.bucket_count(size) <= 16 << 20
+
+
+def test_code_for_wide_tables_is_split(spark):
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    inputs.start(spark)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
