@@ -15,7 +15,7 @@ from somnus.jobs import inputs, modelling, pipeline
 from somnus.operators import ingest, models, sampling, scaling
 from somnus.operators.features import Rolling, rolling_features
 from somnus.plans.ordered import add_positions, dense_row_ids
-from somnus.session import run_folder
+from somnus.session import input_bytes, run_folder
 from somnus.sources.io import read_annotations, read_bucketed, write_bucketed
 
 
@@ -142,6 +142,17 @@ def test_buckets_of_prepared_samples_stay_small():
         assert size / inputs.bucket_count(size) <= 16 << 20
 
 
+def test_shuffles_have_more_parts_for_larger_tables(spark, small_dir, monkeypatch):
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    size = input_bytes(spark, inputs.path(small_dir, "train_series"))
+    try:
+        monkeypatch.setattr(inputs, "SHUFFLE_BYTES", size // 40)
+        inputs.prepared_rows(spark, small_dir, "train")
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) >= 40
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+
+
 def test_code_for_wide_tables_is_split(spark):
     spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
     inputs.start(spark)
