@@ -55,6 +55,16 @@ def test_rows_reach_the_leaf_found_by_walking_down(rows):
         assert fst._leaves(tree, bins).tolist() == [_walk(tree, column) for column in bins.T]
 
 
+def test_successive_rows_in_the_same_bins_are_scored_once(rows, monkeypatch):
+    model = fst.fit_forest(rows, ["x0", "x1"], "asleep", fst.Settings(3, 25, 4, 32, 1))
+    values = [np.array([0.1, 0.1, 0.9, 0.9, 0.9, 0.1]), np.array([0.5, 0.5, 0.5, 0.5, 0.1, 0.5])]
+    alone = [model.probability([v[i : i + 1] for v in values])[0] for i in range(6)]
+    sizes, leaves = [], fst._leaves
+    monkeypatch.setattr(fst, "_leaves", lambda tree, columns: sizes.append(columns.shape[1]) or leaves(tree, columns))
+    assert model.probability(values).tolist() == alone and sizes == [4] * 3
+    assert model.probability([np.zeros(0)] * 2).tolist() == []
+
+
 def test_a_saved_forest_scores_alike(spark, rows, tmp_path):
     model = mdl.fit(RandomForestClassifier(numTrees=5, maxDepth=4, seed=3), rows, ["x0", "x1"])
     assert model.getNumTrees == 5 and max(t["depth"].max() for t in model.trees) == 4
