@@ -90,6 +90,14 @@ def test_rolling_features_equal_brute_force(spark):
         assert have == want, r.name
 
 
+def test_carried_columns_keep_every_digit_beside_nulls(spark):
+    large = (1 << 53) + 1
+    rows = [("aaa", i, None if i == 2 else large + i, i) for i in range(5)]
+    df = spark.createDataFrame(rows, "series_id string, pos long, code long, enmo int")
+    got = rolling_features(df, [Rolling("enmo", "max", 3, "x3")], ["pos", "code"]).orderBy("pos").collect()
+    assert [r["code"] for r in got] == [r[2] for r in rows]
+
+
 def test_variations_across_chunk_borders(spark):
     rows = _series_rows()
     df = spark.createDataFrame(rows, "series_id string, step long, enmo int, anglez int")
