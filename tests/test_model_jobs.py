@@ -9,6 +9,8 @@ pairs.
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,3 +71,10 @@ def test_training_rows_of_one_file_are_dealt_out_to_every_core(spark):
     sizes = rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
     assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) - min(sizes) < 10
     assert mdl.forest().getCacheNodeIds()
+
+
+def test_forests_are_fitted_together_and_returned_in_order(monkeypatch):
+    both = Barrier(2, timeout=60)
+    monkeypatch.setattr(modelling, "fit_forest", lambda table: (both.wait(), table)[1])
+    assert modelling.fit_forests(["a", "b", "c", "d"]) == ["a", "b", "c", "d"]
+    assert modelling.fit_forests([]) == []
